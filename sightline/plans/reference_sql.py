@@ -1,0 +1,175 @@
+"""Plain SQL statements of what the landing-folder jobs compute, written for DuckDB over the landed
+tables registered as views under their names. The tests run them next to the Spark jobs and
+compare results; they are independent restatements, not used by the jobs themselves."""
+
+from __future__ import annotations
+
+_LOADED = """
+loaded_obs AS (
+  SELECT observation_id, created_at, CAST(CAST(taxon_id AS DECIMAL(38,0)) AS BIGINT) AS taxon_id,
+         taxon_name, observed_on, latitude, longitude, user_id, username, raw_json, batch_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY observation_id ORDER BY batch_id DESC, line_no DESC) AS rn
+        FROM observations) WHERE rn = 1),
+loaded_taxa AS (
+  SELECT taxon_id, name, rank, iconic_taxon_id, iconic_taxon_name, batch_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY taxon_id ORDER BY batch_id DESC, line_no DESC) AS rn
+        FROM taxa) WHERE rn = 1),
+loaded_users AS (
+  SELECT user_id, login, icon_url, batch_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY batch_id DESC, line_no DESC) AS rn
+        FROM observers) WHERE rn = 1),
+stg_obs AS (
+  SELECT observation_id, user_id, taxon_id, CAST(NULLIF(observed_on, '') AS TIMESTAMP) AS observed_at,
+         latitude, longitude FROM loaded_obs),
+stg_taxa AS (SELECT taxon_id, name AS taxon_name, rank, iconic_taxon_name FROM loaded_taxa),
+stg_users AS (SELECT user_id, login AS username FROM loaded_users),
+enriched AS (
+  SELECT o.observation_id, o.user_id, o.taxon_id, o.observed_at, t.iconic_taxon_name, o.latitude, o.longitude
+  FROM stg_obs o LEFT JOIN stg_taxa t ON o.taxon_id = t.taxon_id),
+flagged AS (
+  SELECT *,
+    CASE WHEN iconic_taxon_name = 'Insecta' THEN 1 ELSE 0 END AS is_insecta,
+    CASE WHEN iconic_taxon_name = 'Aves' THEN 1 ELSE 0 END AS is_aves,
+    CASE WHEN iconic_taxon_name = 'Plantae' THEN 1 ELSE 0 END AS is_plants,
+    CASE WHEN iconic_taxon_name = 'Fungi' THEN 1 ELSE 0 END AS is_fungi,
+    CASE WHEN iconic_taxon_name = 'Mammalia' THEN 1 ELSE 0 END AS is_mammals,
+    CASE WHEN iconic_taxon_name = 'Reptilia' THEN 1 ELSE 0 END AS is_reptiles,
+    CASE WHEN iconic_taxon_name = 'Amphibia' THEN 1 ELSE 0 END AS is_amphibians
+  FROM enriched),
+features AS (
+  SELECT observation_id, user_id, taxon_id, observed_at, iconic_taxon_name,
+    is_insecta, is_aves, is_plants, is_fungi, is_mammals, is_reptiles, is_amphibians,
+    CAST(SUM(is_insecta) OVER w AS BIGINT) AS rolling_insecta_30,
+    CAST(SUM(is_aves) OVER w AS BIGINT) AS rolling_aves_30,
+    latitude, longitude
+  FROM flagged
+  WINDOW w AS (PARTITION BY user_id ORDER BY observed_at ASC NULLS LAST, observation_id ASC
+               ROWS BETWEEN 30 PRECEDING AND CURRENT ROW)),
+slice_all AS (
+  SELECT f.* FROM features f
+  WHERE f.user_id IS NOT NULL
+    AND f.observed_at BETWEEN TIMESTAMP '2023-01-01 00:00:00' AND TIMESTAMP '2023-12-31 00:00:00'
+    AND f.user_id IN (SELECT user_id FROM stg_users)),
+slice_one AS (
+  SELECT f.* FROM slice_all f JOIN stg_users u ON f.user_id = u.user_id WHERE u.username = 'fernwick_owl')
+"""
+
+_FEATURE_COLS = """observation_id, user_id, taxon_id, observed_at, iconic_taxon_name,
+  is_insecta, is_aves, is_plants, is_fungi, is_mammals, is_reptiles, is_amphibians,
+  rolling_insecta_30, rolling_aves_30"""
+
+LOADED_OBSERVATIONS_SQL = f"WITH {_LOADED} SELECT * FROM loaded_obs"
+LOADED_TAXA_SQL = f"WITH {_LOADED} SELECT * FROM loaded_taxa"
+LOADED_USERS_SQL = f"WITH {_LOADED} SELECT * FROM loaded_users"
+STAGED_OBSERVATIONS_SQL = f"WITH {_LOADED} SELECT * FROM stg_obs"
+STAGED_TAXA_SQL = f"WITH {_LOADED} SELECT * FROM stg_taxa"
+STAGED_USERS_SQL = f"WITH {_LOADED} SELECT * FROM stg_users"
+ENRICHED_OBSERVATIONS_SQL = (
+    f"WITH {_LOADED} SELECT observation_id, user_id, taxon_id, observed_at, iconic_taxon_name FROM enriched"
+)
+TAXON_FLAGS_SQL = f"""WITH {_LOADED} SELECT observation_id, iconic_taxon_name, is_insecta, is_aves,
+  is_plants, is_fungi, is_mammals, is_reptiles, is_amphibians FROM flagged"""
+FEATURE_MART_SQL = f"WITH {_LOADED} SELECT {_FEATURE_COLS} FROM features"
+ROLLING_31_ROWS_SQL = f"""WITH {_LOADED}
+SELECT observation_id, user_id, observed_at, rolling_insecta_30, rolling_aves_30 FROM features"""
+ROLLING_30_DAYS_SQL = f"""WITH {_LOADED}
+SELECT a.observation_id, a.user_id, a.observed_at,
+  CASE WHEN a.observed_at IS NULL THEN NULL ELSE
+    CAST((SELECT SUM(b.is_insecta) FROM flagged b
+     WHERE b.user_id IS NOT DISTINCT FROM a.user_id AND b.observed_at IS NOT NULL
+       AND CAST(b.observed_at AS DATE) BETWEEN CAST(a.observed_at AS DATE) - 29 AND CAST(a.observed_at AS DATE)) AS BIGINT) END
+    AS rolling_obs_insecta_30d,
+  CASE WHEN a.observed_at IS NULL THEN NULL ELSE
+    CAST((SELECT SUM(b.is_aves) FROM flagged b
+     WHERE b.user_id IS NOT DISTINCT FROM a.user_id AND b.observed_at IS NOT NULL
+       AND CAST(b.observed_at AS DATE) BETWEEN CAST(a.observed_at AS DATE) - 29 AND CAST(a.observed_at AS DATE)) AS BIGINT) END
+    AS rolling_obs_aves_30d
+FROM flagged a"""
+FILTER_OBSERVED_BETWEEN_SQL = f"""WITH {_LOADED} SELECT {_FEATURE_COLS} FROM features
+WHERE observed_at BETWEEN TIMESTAMP '2023-01-01 00:00:00' AND TIMESTAMP '2023-12-31 00:00:00'"""
+FILTER_USER_SQL = f"WITH {_LOADED} SELECT * FROM loaded_obs WHERE username = 'fernwick_owl'"
+ATTACH_COORDINATES_SQL = f"""WITH {_LOADED} SELECT f.observation_id, f.user_id, f.taxon_id, f.observed_at,
+  f.iconic_taxon_name, f.is_insecta, f.is_aves, f.is_plants, f.is_fungi, f.is_mammals, f.is_reptiles,
+  f.is_amphibians, f.rolling_insecta_30, f.rolling_aves_30, o.latitude, o.longitude
+FROM features f JOIN stg_obs o ON f.observation_id = o.observation_id AND f.user_id = o.user_id"""
+RESTRICT_TO_USER_SQL = f"""WITH {_LOADED} SELECT f.observation_id, f.user_id, f.taxon_id, f.observed_at,
+  f.iconic_taxon_name, f.is_insecta, f.is_aves, f.is_plants, f.is_fungi, f.is_mammals, f.is_reptiles,
+  f.is_amphibians, f.rolling_insecta_30, f.rolling_aves_30
+FROM features f JOIN stg_users u ON f.user_id = u.user_id WHERE u.username = 'fernwick_owl'"""
+EXPLORER_SLICE_SQL = f"""WITH {_LOADED} SELECT * FROM slice_one ORDER BY observed_at DESC, observation_id DESC"""
+EXPLORER_SLICE_ALL_USERS_SQL = f"WITH {_LOADED} SELECT * FROM slice_all"
+OBSERVED_RANGE_SQL = f"""WITH {_LOADED}
+SELECT CAST(MIN(observed_at) AS DATE) AS min_date, CAST(MAX(observed_at) AS DATE) AS max_date FROM slice_one"""
+TOTAL_OBSERVATIONS_SQL = f"""WITH {_LOADED}
+SELECT CAST(COUNT(DISTINCT observation_id) AS BIGINT) AS total_observations FROM slice_one"""
+TAXON_COUNT_SQL = f"""WITH {_LOADED}
+SELECT CAST(COUNT(*) FILTER (WHERE iconic_taxon_name = 'Aves') AS BIGINT) AS taxon_observations FROM slice_one"""
+_NULL_CELLS = """(CASE WHEN observation_id IS NULL THEN 1 ELSE 0 END + CASE WHEN user_id IS NULL THEN 1 ELSE 0 END
+  + CASE WHEN taxon_id IS NULL THEN 1 ELSE 0 END + 2 * CASE WHEN observed_at IS NULL THEN 1 ELSE 0 END
+  + CASE WHEN iconic_taxon_name IS NULL THEN 1 ELSE 0 END + CASE WHEN latitude IS NULL THEN 1 ELSE 0 END
+  + CASE WHEN longitude IS NULL THEN 1 ELSE 0 END)"""
+COMPLETENESS_SQL = f"""WITH {_LOADED}
+SELECT CASE WHEN COUNT(*) = 0 THEN NULL ELSE
+  (1.0 - SUM({_NULL_CELLS})::DOUBLE / (COUNT(*) * 17)) * 100.0 END AS completeness_pct FROM slice_one"""
+EXPLORER_KPIS_SQL = f"""WITH {_LOADED}
+SELECT CAST(MIN(observed_at) AS DATE) AS min_date, CAST(MAX(observed_at) AS DATE) AS max_date,
+  CAST(COUNT(DISTINCT observation_id) AS BIGINT) AS total_observations,
+  CAST(COUNT(*) FILTER (WHERE iconic_taxon_name = 'Aves') AS BIGINT) AS taxon_observations,
+  CASE WHEN COUNT(*) = 0 THEN NULL ELSE
+  (1.0 - SUM({_NULL_CELLS})::DOUBLE / (COUNT(*) * 17)) * 100.0 END AS completeness_pct
+FROM slice_one"""
+KPIS_BY_USER_SQL = f"""WITH {_LOADED}
+SELECT user_id, CAST(MIN(observed_at) AS DATE) AS min_date, CAST(MAX(observed_at) AS DATE) AS max_date,
+  CAST(COUNT(DISTINCT observation_id) AS BIGINT) AS total_observations,
+  CAST(COUNT(*) FILTER (WHERE iconic_taxon_name = 'Aves') AS BIGINT) AS taxon_observations,
+  (1.0 - SUM({_NULL_CELLS})::DOUBLE / (COUNT(*) * 17)) * 100.0 AS completeness_pct
+FROM slice_all GROUP BY user_id"""
+SEASONAL_AVERAGE_SQL = f"""WITH {_LOADED}
+SELECT strftime(observed_at, '%m-%d') AS month_day, AVG(rolling_aves_30) AS avg_rolling_aves_30,
+  AVG(rolling_insecta_30) AS avg_rolling_insecta_30,
+  CAST(strptime('2000-' || strftime(observed_at, '%m-%d'), '%Y-%m-%d') AS DATE) AS date
+FROM slice_one GROUP BY 1, 4 ORDER BY 1"""
+SEASONAL_AVERAGE_BY_USER_SQL = f"""WITH {_LOADED}
+SELECT user_id, strftime(observed_at, '%m-%d') AS month_day, AVG(rolling_aves_30) AS avg_rolling_aves_30,
+  AVG(rolling_insecta_30) AS avg_rolling_insecta_30,
+  CAST(strptime('2000-' || strftime(observed_at, '%m-%d'), '%Y-%m-%d') AS DATE) AS date
+FROM slice_all GROUP BY 1, 2, 5"""
+TAXON_SHARE_SQL = f"""WITH {_LOADED}, c AS (
+  SELECT iconic_taxon_name AS taxon, COUNT(*) AS n FROM slice_one WHERE iconic_taxon_name IS NOT NULL GROUP BY 1)
+SELECT taxon, n::DOUBLE / SUM(n) OVER () * 100.0 AS percentage FROM c ORDER BY percentage DESC, taxon"""
+TAXON_SHARE_BY_USER_SQL = f"""WITH {_LOADED}, c AS (
+  SELECT user_id, iconic_taxon_name AS taxon, COUNT(*) AS n FROM slice_all
+  WHERE iconic_taxon_name IS NOT NULL GROUP BY 1, 2)
+SELECT user_id, taxon, n::DOUBLE / SUM(n) OVER (PARTITION BY user_id) * 100.0 AS percentage FROM c"""
+SELECTED_TAXON_SHARE_SQL = f"""WITH {_LOADED}, c AS (
+  SELECT iconic_taxon_name AS taxon, COUNT(*) AS n FROM slice_one WHERE iconic_taxon_name IS NOT NULL GROUP BY 1),
+s AS (SELECT taxon, n::DOUBLE / SUM(n) OVER () * 100.0 AS percentage FROM c)
+SELECT taxon, percentage, printf('%.2f', percentage) || '%' AS label FROM s WHERE taxon = 'Aves'"""
+LIST_USERNAMES_SQL = f"""WITH {_LOADED} SELECT DISTINCT username FROM stg_users ORDER BY username NULLS LAST"""
+CHECK_NOT_NULL_SQL = f"""WITH {_LOADED}
+SELECT observation_id, user_id, observed_at FROM stg_obs WHERE taxon_id IS NULL"""
+CHECK_UNIQUE_SQL = """SELECT observation_id AS value, COUNT(*) AS n FROM observations
+WHERE observation_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1"""
+CHECK_ACCEPTED_VALUES_SQL = f"""WITH {_LOADED}
+SELECT rank AS value, COUNT(*) AS n FROM stg_taxa
+WHERE rank IS NOT NULL AND rank NOT IN ('kingdom', 'phylum', 'class', 'order', 'family', 'genus', 'species')
+GROUP BY 1"""
+CHECK_RELATIONSHIPS_SQL = f"""WITH {_LOADED}
+SELECT observation_id, taxon_id FROM stg_obs o
+WHERE taxon_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_taxa t WHERE t.taxon_id = o.taxon_id)"""
+CHECK_EXPRESSION_SQL = f"""WITH {_LOADED}
+SELECT observation_id, rolling_insecta_30, rolling_aves_30 FROM features
+WHERE NOT (rolling_insecta_30 >= 0) OR NOT (rolling_aves_30 >= 0)"""
+_OBS_COLS = ("observation_id, created_at, taxon_id, taxon_name, observed_on, latitude, longitude, "
+             "user_id, username, raw_json, batch_id, line_no")
+DUPLICATE_LANDED_ROWS_SQL = f"""
+SELECT table_name, batch_id, CAST(SUM(n - 1) AS BIGINT) AS extra_rows FROM (
+  SELECT 'observations' AS table_name, batch_id, COUNT(*) AS n FROM observations
+    GROUP BY {_OBS_COLS} HAVING COUNT(*) > 1
+  UNION ALL
+  SELECT 'taxa', batch_id, COUNT(*) FROM taxa
+    GROUP BY taxon_id, name, rank, iconic_taxon_id, iconic_taxon_name, batch_id, line_no HAVING COUNT(*) > 1
+  UNION ALL
+  SELECT 'observers', batch_id, COUNT(*) FROM observers
+    GROUP BY user_id, login, icon_url, batch_id, line_no HAVING COUNT(*) > 1)
+GROUP BY 1, 2"""
