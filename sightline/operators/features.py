@@ -13,8 +13,9 @@ from sightline.schemas import FEATURE_COLUMNS, ROLLING_PRECEDING, TAXON_FLAGS
 
 ENRICHED_COLUMNS = ["observation_id", "user_id", "taxon_id", "observed_at", "iconic_taxon_name"]
 
-# The per-observer order of the rolling counts: observed time with undated rows last, then id.
-ROLLING_ORDER = (F.col("observed_at").asc_nulls_last(), F.col("observation_id").asc())
+def rolling_order() -> list:
+    """The per-observer order of the rolling counts: observed time with undated rows last, then id."""
+    return [F.col("observed_at").asc_nulls_last(), F.col("observation_id").asc()]
 
 
 def enrich_with_taxon(staged_observations: DataFrame, taxa_dim: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -47,7 +48,7 @@ def rolling_counts_31_rows(flagged: DataFrame, preceding: int = ROLLING_PRECEDIN
     return fn(
         flagged,
         "user_id",
-        list(ROLLING_ORDER),
+        rolling_order(),
         ["is_insecta", "is_aves"],
         ["rolling_insecta_30", "rolling_aves_30"],
         preceding=preceding,

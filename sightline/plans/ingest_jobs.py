@@ -15,13 +15,15 @@ from sightline.operators import audit, documents, ingest, quality
 from sightline.plans import ingest as ingest_plan
 from sightline.plans.models import models_from_landing
 from sightline.plans.refresh import daily_refresh as _daily_refresh
-from sightline.plans.refresh import mart_row_counts, rebuild_marts as _rebuild_marts
+from sightline.plans.incremental import refresh_feature_mart
+from sightline.plans.refresh import landed_csv_rows, mart_row_counts, with_landed_batches
+from sightline.plans.refresh import rebuild_marts as _rebuild_marts
 from sightline.schemas import RAW_OBSERVATION_COLUMNS, RAW_OBSERVATION_CSV, RAW_TAXON_CSV, RAW_USER_CSV
 from sightline.session import new_run_dir
 from sightline.sources.csv_batches import batch_path, read_csv_batches, write_csv_batch as _write_csv_batch
 from sightline.sources.checkpoints import stored_marks, write_checkpoints as _write_checkpoints
 from sightline.sources.paths import path_exists
-from sightline.sources.tables import scan_table
+from sightline.sources.tables import materialize_table, scan_table
 
 RAW_OBSERVATION_TYPES = {
     "observation_id": "bigint",
@@ -272,3 +274,23 @@ def fetch_cap_report(spark: SparkSession, root: str) -> DataFrame:
 def skipped_unlanded_documents(spark: SparkSession, root: str) -> DataFrame:
     parsed = documents.parse_documents(scan_pages(spark, root))
     return audit.skipped_unlanded_documents(parsed, _marks(spark, root), scan_table(spark, root, "observations"))
+
+
+def feature_mart_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Build the mart over the landed tables, ingest pending pages as a new batch, and refresh
+    only the observers that batch touches; the result equals a rebuild over all landed rows."""
+    work = new_run_dir(spark, "incremental")
+    observations = scan_table(spark, root, "observations")
+    taxa = scan_table(spark, root, "taxa")
+    mart = materialize_table(models_from_landing(spark, root).features(), f"{work}/mart/v=000000000000")
+    landing, result = _run_ingest(spark, root, initial=False, landing=f"{work}/landing")
+    if not result.landed:
+        return mart
+    new_obs = landed_csv_rows(spark, landing, "observations", RAW_OBSERVATION_CSV, observations)
+    new_taxa = landed_csv_rows(spark, landing, "taxa", RAW_TAXON_CSV, taxa)
+    new_obs = new_obs.where(F.col("batch_id") == result.batch_id)
+    new_taxa = new_taxa.where(F.col("batch_id") == result.batch_id)
+    all_obs = with_landed_batches(spark, observations, landing, "observations", RAW_OBSERVATION_CSV)
+    all_taxa = with_landed_batches(spark, taxa, landing, "taxa", RAW_TAXON_CSV)
+    updated = refresh_feature_mart(mart, all_obs, all_taxa, new_obs, new_taxa)
+    return materialize_table(updated, f"{work}/mart/v=000000000001")

@@ -17,7 +17,7 @@ from sightline.sources.tables import materialize_table, materialize_view
 MART_NAMES = ("dim_taxa", "dim_users", "fct_observations", "fct_observation_features")
 
 
-def _csv_or_empty(spark: SparkSession, landing_root: str, table: str, ddl: str, like: DataFrame) -> DataFrame:
+def landed_csv_rows(spark: SparkSession, landing_root: str, table: str, ddl: str, like: DataFrame) -> DataFrame:
     """Landed CSV batches of one table aligned to the landed Parquet table ``like``."""
     path = f"{landing_root.rstrip('/')}/{table}"
     if not path_exists(spark, path):
@@ -33,7 +33,7 @@ def with_landed_batches(spark: SparkSession, landed: DataFrame, landing_root: st
     within a batch whichever store it came from.
     """
     base = landed.withColumn("line_no", F.struct(F.lit("").alias("file"), F.col("line_no").cast("bigint").alias("row")))
-    return base.unionByName(_csv_or_empty(spark, landing_root, table, ddl, landed))
+    return base.unionByName(landed_csv_rows(spark, landing_root, table, ddl, landed))
 
 
 def rebuild_marts(spark: SparkSession, models: Models, mart_root: str) -> dict[str, DataFrame]:
