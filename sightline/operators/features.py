@@ -14,8 +14,12 @@ from sightline.schemas import FEATURE_COLUMNS, ROLLING_PRECEDING, TAXON_FLAGS
 ENRICHED_COLUMNS = ["observation_id", "user_id", "taxon_id", "observed_at", "iconic_taxon_name"]
 
 def rolling_order() -> list:
-    """The per-observer order of the rolling counts: observed time with undated rows last, then id."""
-    return [F.col("observed_at").asc_nulls_last(), F.col("observation_id").asc()]
+    """The per-observer order of the rolling counts: observed time with undated rows last, then id.
+
+    Ids are unique in the mart; the taxon breaks ties only for repeated ids, so that rows which
+    tie on every key also carry the same flags and the counts do not depend on arrival order.
+    """
+    return [F.col("observed_at").asc_nulls_last(), F.col("observation_id").asc(), F.col("taxon_id").asc_nulls_first()]
 
 
 def enrich_with_taxon(staged_observations: DataFrame, taxa_dim: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -132,7 +132,8 @@ def rolling_row_sums(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``outputs[i]`` = sum of ``values[i]`` over the row and up to ``preceding`` rows before it
-    within ``group`` (null forms one group), in ``order``, which must make rows unique.
+    within ``group`` (null forms one group), in ``order``. Rows that tie on every order key must
+    carry equal values, or which of them gets which sum is arbitrary.
 
     Exact for any group size: no group is gathered into one task. Materialises one checkpoint
     in the shared checkpoint folder, which also fixes the range partitioning for the repair step.

@@ -43,7 +43,7 @@ features AS (
     CAST(SUM(is_aves) OVER w AS BIGINT) AS rolling_aves_30,
     latitude, longitude
   FROM flagged
-  WINDOW w AS (PARTITION BY user_id ORDER BY observed_at ASC NULLS LAST, observation_id ASC
+  WINDOW w AS (PARTITION BY user_id ORDER BY observed_at ASC NULLS LAST, observation_id ASC, taxon_id ASC NULLS FIRST
                ROWS BETWEEN 30 PRECEDING AND CURRENT ROW)),
 slice_all AS (
   SELECT f.* FROM features f
