@@ -20,22 +20,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
-def left_join_skipping_null_keys(
-    big: DataFrame, small: DataFrame, keys: Sequence[str], small_cols: Sequence[str]
+def left_join_spreading_null_keys(
+    big: DataFrame, small: DataFrame, key: str, small_cols: Sequence[str], spread_by: str, buckets: int = 1024
 ) -> DataFrame:
-    """Left join where rows with a null key bypass the join.
+    """Left join on ``key`` where null keys are spread instead of gathered.
 
-    A shuffle sends every null key to the same partition, so a table with many unidentified rows
-    would pile them into one task. Null keys never match, so they take nulls directly.
+    A shuffle sends every null key to one partition, so a table with many unidentified rows would
+    pile them into one task. Null keys never match, so they are replaced for the join by negative
+    values derived from ``spread_by`` (assumed: real keys are never negative), which match nothing
+    and hash to ``buckets`` different partitions, in a single pass over ``big``.
     """
-    cond = None
-    for k in keys:
-        c = F.col(k).isNull()
-        cond = c if cond is None else (cond | c)
-    with_keys = big.where(~cond)
-    without = big.where(cond)
-    joined = with_keys.join(small.select(*keys, *small_cols), list(keys), "left")
-    filled = without.select(
-        *big.columns, *[F.lit(None).cast(small.schema[c].dataType).alias(c) for c in small_cols]
-    )
-    return joined.select(*big.columns, *small_cols).unionByName(filled)
+    join_key = F.coalesce(
+        F.col(key), -F.lit(1) - F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets))
+    ).alias("_join_key")
+    right = small.select(F.col(key).alias("_join_key"), *small_cols)
+    joined = big.select("*", join_key).join(right, "_join_key", "left")
+    return joined.select(*big.columns, *small_cols)

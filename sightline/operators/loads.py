@@ -38,22 +38,31 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     )
 
 
-def load_raw_observations(observations: DataFrame) -> DataFrame:
-    """The raw observations table: latest arrival per ``observation_id``, ``taxon_id`` as integer."""
-    loaded = last_per_key(observations, ["observation_id"], ARRIVAL_ORDER)
-    return loaded.select(
-        "observation_id",
-        "created_at",
-        decimal_text_id("taxon_id").alias("taxon_id"),
-        "taxon_name",
-        "observed_on",
-        F.col("latitude").cast("double").alias("latitude"),
-        F.col("longitude").cast("double").alias("longitude"),
-        F.col("user_id").cast("bigint").alias("user_id"),
-        "username",
-        "raw_json",
-        "batch_id",
+RAW_OBSERVATION_OUTPUT = [
+    "observation_id", "created_at", "taxon_id", "taxon_name", "observed_on", "latitude", "longitude",
+    "user_id", "username", "raw_json", "batch_id",
+]
+
+
+def load_raw_observations(observations: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The raw observations table: latest arrival per ``observation_id``, ``taxon_id`` as integer.
+
+    ``columns`` narrows the output. Only those columns enter the per-key maximum, so the scan
+    reads just them: the mart never reads the (large) document text. Rows equal in arrival
+    position are copies, so narrowing never changes which row wins.
+    """
+    wanted = list(columns) if columns is not None else RAW_OBSERVATION_OUTPUT
+    carried = [c for c in wanted if c not in ("observation_id", "batch_id")]
+    loaded = last_per_key(
+        observations.select("observation_id", *carried, "batch_id", "line_no"), ["observation_id"], ARRIVAL_ORDER
     )
+    typed = {
+        "taxon_id": decimal_text_id("taxon_id").alias("taxon_id"),
+        "latitude": F.col("latitude").cast("double").alias("latitude"),
+        "longitude": F.col("longitude").cast("double").alias("longitude"),
+        "user_id": F.col("user_id").cast("bigint").alias("user_id"),
+    }
+    return loaded.select(*[typed.get(c, F.col(c)) for c in wanted])
 
 
 def load_raw_taxa(taxa: DataFrame) -> DataFrame:

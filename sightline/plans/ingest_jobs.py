@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.operators import audit, documents, ingest, quality
+from sightline.operators import audit, documents, ingest, loads, quality
 from sightline.plans import ingest as ingest_plan
 from sightline.plans.models import models_from_landing
 from sightline.plans.refresh import daily_refresh as _daily_refresh
@@ -208,8 +208,9 @@ def rebuild_marts(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     m = models_from_landing(spark, root)
+    loaded_ids = loads.load_raw_observations(scan_table(spark, root, "observations"), ["observation_id"])
     return {
-        "observations": m.raw_observations,
+        "observations": loaded_ids,
         "taxa": m.raw_taxa,
         "users": m.raw_users,
         "stg_observations": m.stg_observations,

@@ -29,6 +29,7 @@ class Models:
     dim_taxa: DataFrame
     dim_users: DataFrame
     fct_observations: DataFrame
+    taxon_groups: DataFrame | None = None
 
     def features(self, usernames: Sequence[str] | None = None, keep: Sequence[str] = (), exact_window: bool = False) -> DataFrame:
         """The feature mart, for all observers or only those with one of ``usernames``.
@@ -40,7 +41,8 @@ class Models:
         if usernames is not None:
             ids = broadcast_if_small(users_named(self.dim_users, usernames).select("user_id").distinct())
             stg = stg.join(ids, "user_id", "left_semi")
-        return build_feature_mart(stg, self.dim_taxa, keep=keep, exact_window=exact_window)
+        groups = self.taxon_groups if self.taxon_groups is not None else self.dim_taxa
+        return build_feature_mart(stg, groups, keep=keep, exact_window=exact_window)
 
 
 def build_models(observations: DataFrame, taxa: DataFrame, observers: DataFrame) -> Models:
@@ -48,7 +50,15 @@ def build_models(observations: DataFrame, taxa: DataFrame, observers: DataFrame)
     raw_obs = loads.load_raw_observations(observations)
     raw_taxa = loads.load_raw_taxa(taxa)
     raw_users = loads.load_raw_users(observers)
-    stg_obs = staging.stg_observations(raw_obs)
+    # The staging path loads only the columns it keeps, so the document text is never read.
+    stg_obs = staging.stg_observations(
+        loads.load_raw_observations(
+            observations, ["observation_id", "user_id", "taxon_id", "observed_on", "latitude", "longitude"]
+        )
+    )
+    groups = loads.last_per_key(
+        taxa.select("taxon_id", "iconic_taxon_name", "batch_id", "line_no"), ["taxon_id"], loads.ARRIVAL_ORDER
+    ).select(F.col("taxon_id").cast("bigint").alias("taxon_id"), "iconic_taxon_name")
     stg_taxa = staging.stg_taxa(raw_taxa)
     stg_users = staging.stg_users(raw_users)
     return Models(
@@ -61,6 +71,7 @@ def build_models(observations: DataFrame, taxa: DataFrame, observers: DataFrame)
         dim_taxa=staging.dim_taxa(stg_taxa),
         dim_users=staging.dim_users(stg_users),
         fct_observations=staging.fct_observations(stg_obs),
+        taxon_groups=groups,
     )
 
 
