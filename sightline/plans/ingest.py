@@ -26,7 +26,7 @@ from sightline.operators.documents import (
 )
 from sightline.operators.ingest import cap_per_user, filter_since, high_water_mark, read_checkpoints
 from sightline.schemas import FETCH_LIMIT, RAW_OBSERVATION_CSV, RAW_TAXON_CSV, RAW_USER_CSV
-from sightline.sources.checkpoints import stored_marks, write_checkpoints
+from sightline.sources.checkpoints import has_reset, stored_marks, write_checkpoints
 from sightline.sources.csv_batches import load_csv_batches, read_csv_batches, write_csv_batch
 
 
@@ -93,7 +93,9 @@ def ingest_incremental(
     """
     all_marks = stored_marks(spark, landing_root)
     if marks is not None:
-        all_marks = all_marks.unionByName(marks.select("username", "last_created_at"))
+        # Marks kept elsewhere predate this landing folder; a reset stored here overrides them.
+        older = marks.select("username", "last_created_at").join(has_reset(spark, landing_root), "username", "left_anti")
+        all_marks = all_marks.unionByName(older)
 
     bad = validate_documents(scan_pages(pages))
     quarantined = 0
@@ -119,7 +121,7 @@ def ingest_incremental(
     write_csv_batch(taxa, landing_root, "taxa", batch_id)
     write_csv_batch(users, landing_root, "users", batch_id)
     if commit_marks:
-        write_checkpoints(high_water_mark(kept), landing_root, batch_id)
+        write_checkpoints(high_water_mark(kept), landing_root, batch_id, reset=initial)
     return IngestResult(True, batch_id, n_obs, n_taxa, n_users, quarantined)
 
 

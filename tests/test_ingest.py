@@ -107,3 +107,15 @@ def test_invalid_elements_are_quarantined_and_ingest_continues(spark, scratch):
 def test_next_batch_id_sorts_after():
     assert ingest_plan.next_batch_id("20250627_060000_0871", dt.datetime(2025, 6, 30, 6, 0, 1)) == "20250630_060001_0872"
     assert ingest_plan.next_batch_id("20990101_000000_0005", dt.datetime(2025, 1, 1)) == "20990101_000000_0006"
+
+
+def test_full_reload_resets_marks_to_its_own_maximum(spark, scratch):
+    pages = fx1_pages(spark)
+    later = spark.createDataFrame([("ada", "2024-01-01T00:00:00+00:00")], MARK_DDL)
+    assert not ingest_plan.ingest_incremental(spark, pages, scratch, "20240101_000000_0001", marks=later).landed
+    res = ingest_plan.ingest_incremental(spark, pages, scratch, "20240101_000000_0002", marks=later, initial=True)
+    assert res.landed and res.observations == 5
+    marks = ingest.read_checkpoints(stored_marks(spark, scratch)).collect()
+    assert [(m.username, m.last_created_at) for m in marks] == [("ada", dt.datetime(2023, 5, 3, 14, 0, 0))]
+    # The reset outranks the older mark kept elsewhere: the next run lands nothing new.
+    assert not ingest_plan.ingest_incremental(spark, pages, scratch, "20240101_000000_0003", marks=later).landed
