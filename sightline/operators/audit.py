@@ -14,11 +14,21 @@ from sightline.schemas import MAX_PAGES
 
 def duplicate_landed_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and batch, rows beyond the first in each group of rows equal in every column
-    (nulls equal): the mark of a batch file loaded twice."""
+    (nulls equal): the mark of a batch file loaded twice.
+
+    Whole rows (with their long document texts) are only grouped where a 64-bit hash of the row
+    repeats within its batch; every other row moves through the shuffle as a (batch, hash) pair.
+    The final grouping compares the actual values, so hash collisions cannot create duplicates.
+    """
     parts = []
     for name, df in tables.items():
+        hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in df.columns]))
+        repeated = (
+            hashed.groupBy("batch_id", "_h").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1").select("batch_id", "_h")
+        )
+        candidates = hashed.join(broadcast_if_small(repeated), ["batch_id", "_h"], "left_semi").drop("_h")
         parts.append(
-            df.groupBy(*df.columns)
+            candidates.groupBy(*df.columns)
             .agg(F.count(F.lit(1)).alias("_n"))
             .where("_n > 1")
             .groupBy("batch_id")

@@ -102,18 +102,22 @@ def extract_users(parsed: DataFrame) -> DataFrame:
     )
 
 
-def validate_documents(scanned: DataFrame) -> DataFrame:
-    """Elements that cannot be ingested, with the first failing reason: ``invalid_json`` (not a
-    JSON object), ``missing_id`` (id absent, null or not an integer), ``missing_created_at``
-    (absent, null or not ISO-8601 with an offset)."""
-    parsed = parse_documents(scanned)
-    reason = (
+def rejection_reason() -> Column:
+    """Why a parsed element cannot be ingested, or null: ``invalid_json`` (not a JSON object),
+    ``missing_id`` (id absent, null or not an integer), ``missing_created_at`` (absent, null or
+    not ISO-8601 with an offset); the first that applies."""
+    return (
         F.when(~F.col("is_object"), F.lit("invalid_json"))
         .when(F.col("doc.id").isNull(), F.lit("missing_id"))
         .when(instant(F.col("doc.created_at")).isNull(), F.lit("missing_created_at"))
     )
+
+
+def validate_documents(scanned: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Elements that cannot be ingested, with the first failing reason (see ``rejection_reason``)."""
+    parsed = parsed if parsed is not None else parse_documents(scanned)
     return (
-        parsed.withColumn("reason", reason)
+        parsed.withColumn("reason", rejection_reason())
         .where(F.col("reason").isNotNull())
         .select("source_file", "page", "pos", "reason", F.col("raw_json").alias("raw_text"))
     )

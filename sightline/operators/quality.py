@@ -60,33 +60,59 @@ class Check:
     predicate: str | None = None  # expression_is_true
 
 
-def _failures(tables: dict[str, DataFrame], check: Check) -> DataFrame:
-    df = tables[check.table_name]
-    col = check.column_name
+def _row_condition(check: Check):
+    """The per-row failure condition of a check that needs no grouping or join, else None."""
+    col = F.col(check.column_name)
     if check.check_name == "not_null":
-        n = df.agg(F.count_if(F.col(col).isNull()).alias("failures"))
-    elif check.check_name == "unique":
-        n = check_unique(df, col).agg(F.count(F.lit(1)).alias("failures"))
-    elif check.check_name == "accepted_values":
-        n = df.agg(F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(list(check.values or ()))).alias("failures"))
-    elif check.check_name == "relationships":
-        ptable, pcol = check.parent
-        n = check_relationships(df, col, tables[ptable], pcol).agg(F.count(F.lit(1)).alias("failures"))
-    elif check.check_name == "expression_is_true":
-        n = df.agg(F.count_if(~F.coalesce(F.expr(check.predicate), F.lit(True))).alias("failures"))
-    else:
-        raise ValueError(f"unknown check {check.check_name}")
-    return n.select(
+        return col.isNull()
+    if check.check_name == "accepted_values":
+        return col.isNotNull() & ~col.isin(list(check.values or ()))
+    if check.check_name == "expression_is_true":
+        return ~F.coalesce(F.expr(check.predicate), F.lit(True))
+    return None
+
+
+def _labelled(check: Check, failures) -> DataFrame:
+    return failures.select(
         F.lit(check.table_name).alias("table_name"),
         F.lit(check.check_name).alias("check_name"),
-        F.lit(col).alias("column_name"),
+        F.lit(check.column_name).alias("column_name"),
         F.col("failures").cast("bigint").alias("failures"),
     )
 
 
 def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check: its failure count and whether it passed. Never raises on failures."""
-    parts = [_failures(tables, c) for c in checks]
+    """One row per check: its failure count and whether it passed. Never raises on failures.
+
+    Row-level checks (not null, accepted values, expressions) of one table share a single
+    aggregation pass; uniqueness groups by its column and relationships anti-join to the parent.
+    """
+    parts: list[DataFrame] = []
+    by_table: dict[str, list[Check]] = {}
+    for check in checks:
+        if _row_condition(check) is not None:
+            by_table.setdefault(check.table_name, []).append(check)
+        elif check.check_name == "unique":
+            n = check_unique(tables[check.table_name], check.column_name).agg(F.count(F.lit(1)).alias("failures"))
+            parts.append(_labelled(check, n))
+        elif check.check_name == "relationships":
+            ptable, pcol = check.parent
+            orphans = check_relationships(tables[check.table_name], check.column_name, tables[ptable], pcol)
+            parts.append(_labelled(check, orphans.agg(F.count(F.lit(1)).alias("failures"))))
+        else:
+            raise ValueError(f"unknown check {check.check_name}")
+    for table, row_checks in by_table.items():
+        counts = tables[table].agg(*[F.count_if(_row_condition(c)).alias(f"_f{i}") for i, c in enumerate(row_checks)])
+        rows = [
+            counts.select(
+                F.lit(c.table_name).alias("table_name"),
+                F.lit(c.check_name).alias("check_name"),
+                F.lit(c.column_name).alias("column_name"),
+                F.col(f"_f{i}").cast("bigint").alias("failures"),
+            )
+            for i, c in enumerate(row_checks)
+        ]
+        parts.extend(rows)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

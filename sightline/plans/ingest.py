@@ -64,11 +64,12 @@ def latest_batch_id(*frames: DataFrame) -> str | None:
 
 
 def select_documents(
-    pages: DataFrame, marks: DataFrame, initial: bool = False, limit: int = FETCH_LIMIT
+    pages: DataFrame, marks: DataFrame, initial: bool = False, limit: int = FETCH_LIMIT, parsed: DataFrame | None = None
 ) -> DataFrame:
     """The documents a run ingests: JSON objects, newer than their requester's mark unless
     ``initial``, capped per requester. Keeps the scan columns and the parsed ``doc``."""
-    docs = parse_documents(scan_pages(pages)).where("is_object")
+    parsed = parsed if parsed is not None else parse_documents(scan_pages(pages))
+    docs = parsed.where("is_object")
     if not initial:
         docs = filter_since(docs, read_checkpoints(marks))
     return cap_per_user(docs, limit)
@@ -97,16 +98,16 @@ def ingest_incremental(
         older = marks.select("username", "last_created_at").join(has_reset(spark, landing_root), "username", "left_anti")
         all_marks = all_marks.unionByName(older)
 
-    bad = validate_documents(scan_pages(pages))
-    quarantined = 0
-    if not bad.isEmpty():
-        bad = bad.checkpoint()
-        quarantined = bad.count()
+    # Parse the pages once, into the shared checkpoint folder: the quarantine and the selection
+    # both read it, and a lost executor recomputes from here rather than from the pages.
+    parsed = parse_documents(scan_pages(pages)).checkpoint()
+    bad = validate_documents(None, parsed)
+    quarantined = bad.count()
+    if quarantined:
         bad.write.mode("errorifexists").parquet(f"{landing_root.rstrip('/')}/quarantine/batch_id={batch_id}")
 
-    # Materialise the chosen documents once in the shared checkpoint folder: three writes and the
-    # marks read them, and a lost executor recomputes from here rather than from the pages.
-    kept = select_documents(pages, all_marks, initial, limit).checkpoint()
+    # The chosen documents are materialised once: three writes and the marks read them.
+    kept = select_documents(pages, all_marks, initial, limit, parsed=parsed).checkpoint()
     n_obs = kept.count()
     if n_obs == 0:
         return IngestResult(False, batch_id, 0, 0, 0, quarantined)

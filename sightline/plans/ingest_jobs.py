@@ -6,12 +6,13 @@ what they read back from it; the landing folder itself is only read.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.operators import audit, documents, ingest, loads, quality
+from sightline.operators import audit, documents, ingest, loads, quality, staging
 from sightline.plans import ingest as ingest_plan
 from sightline.plans.models import models_from_landing
 from sightline.plans.refresh import daily_refresh as _daily_refresh
@@ -208,6 +209,10 @@ def rebuild_marts(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     m = models_from_landing(spark, root)
+    # Ten checks and the mart read the staged observations: load them once into the checkpoint
+    # folder instead of repeating the latest-arrival aggregation for each.
+    stg = m.stg_observations.checkpoint()
+    m = dataclasses.replace(m, stg_observations=stg, fct_observations=staging.fct_observations(stg))
     loaded_ids = loads.load_raw_observations(scan_table(spark, root, "observations"), ["observation_id"])
     return {
         "observations": loaded_ids,
