@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.operators import explore
+from sightline.operators import activity, explore, loads
 from sightline.operators.features import (
     enrich_with_taxon,
     rolling_counts_30d as _rolling_30d,
@@ -20,9 +20,8 @@ from sightline.operators.features import (
     taxon_flags as _taxon_flags,
 )
 from sightline.plans.models import models_from_landing
-from sightline.schemas import FEATURE_COLUMNS
 from sightline.session import new_run_dir
-from sightline.sources.tables import materialize_table
+from sightline.sources.tables import materialize_table, scan_table
 
 # The explorer's default observer and range.
 DEFAULT_USERNAMES: tuple[str, ...] = ("fernwick_owl",)
@@ -213,4 +212,17 @@ def approx_total_observations_by_user(spark: SparkSession, root: str, rsd: float
     )
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["FEATURE_COLUMNS"]
+
+
+def observer_life_list(spark: SparkSession, root: str) -> DataFrame:
+    """Each observer's taxa with first and last sighting dates, over the loaded observations."""
+    m = models_from_landing(spark, root)
+    return activity.observer_life_list(m.stg_observations, m.dim_taxa)
+
+
+def monthly_observer_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per observer and month, observations, distinct taxa and the research-grade share."""
+    raw = loads.load_raw_observations(
+        scan_table(spark, root, "observations"), ["observation_id", "user_id", "taxon_id", "observed_on", "raw_json"]
+    )
+    return activity.monthly_observer_activity(raw)

@@ -173,3 +173,17 @@ SELECT table_name, batch_id, CAST(SUM(n - 1) AS BIGINT) AS extra_rows FROM (
   SELECT 'observers', batch_id, COUNT(*) FROM observers
     GROUP BY user_id, login, icon_url, batch_id, line_no HAVING COUNT(*) > 1)
 GROUP BY 1, 2"""
+OBSERVER_LIFE_LIST_SQL = f"""WITH {_LOADED}
+SELECT o.user_id, o.taxon_id, t.taxon_name, t.iconic_taxon_name,
+  CAST(MIN(o.observed_at) AS DATE) AS first_observed_on, CAST(MAX(o.observed_at) AS DATE) AS last_observed_on,
+  CAST(COUNT(*) AS BIGINT) AS n_observations
+FROM stg_obs o LEFT JOIN stg_taxa t ON o.taxon_id = t.taxon_id
+WHERE o.user_id IS NOT NULL AND o.taxon_id IS NOT NULL
+GROUP BY 1, 2, 3, 4"""
+MONTHLY_OBSERVER_ACTIVITY_SQL = f"""WITH {_LOADED}
+SELECT user_id, strftime(CAST(observed_on AS DATE), '%Y-%m') AS month, CAST(COUNT(*) AS BIGINT) AS n_observations,
+  CAST(COUNT(DISTINCT taxon_id) AS BIGINT) AS n_taxa,
+  COUNT(*) FILTER (WHERE json_extract_string(raw_json, '$.quality_grade') = 'research')::DOUBLE / COUNT(*) * 100.0
+    AS research_grade_pct
+FROM loaded_obs WHERE user_id IS NOT NULL AND observed_on IS NOT NULL AND observed_on <> ''
+GROUP BY 1, 2"""

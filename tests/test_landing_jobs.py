@@ -25,6 +25,8 @@ CASES = {
     "selected_taxon_share": (landing_jobs.selected_taxon_share, sql.SELECTED_TAXON_SHARE_SQL),
     "check_relationships": (ingest_jobs.check_relationships, sql.CHECK_RELATIONSHIPS_SQL),
     "duplicate_landed_rows": (ingest_jobs.duplicate_landed_rows, sql.DUPLICATE_LANDED_ROWS_SQL),
+    "observer_life_list": (landing_jobs.observer_life_list, sql.OBSERVER_LIFE_LIST_SQL),
+    "monthly_observer_activity": (landing_jobs.monthly_observer_activity, sql.MONTHLY_OBSERVER_ACTIVITY_SQL),
 }
 ORDERED = {"explorer_slice"}
 
