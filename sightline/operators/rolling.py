@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightline.session import checkpoint_root
+from sightline.session import checkpoint_root, materialize
 
 
 def _segment_pass(
@@ -135,8 +135,8 @@ def rolling_row_sums(
     within ``group`` (null forms one group), in ``order``. Rows that tie on every order key must
     carry equal values, or which of them gets which sum is arbitrary.
 
-    Exact for any group size: no group is gathered into one task. Materialises one checkpoint
-    in the shared checkpoint folder, which also fixes the range partitioning for the repair step.
+    Exact for any group size: no group is gathered into one task. Writes the partitioned pass and
+    its edge rows to the shared checkpoint folder, which also fixes the partitioning for the repair.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -162,11 +162,13 @@ def rolling_row_sums(
     def local_pass(batches):
         return _segment_pass(batches, group, vals, outs, width)
 
-    local = ranged.mapInArrow(local_pass, out_schema).checkpoint()
+    # Written once to the shared folder: the repair reads it twice, and the range partitioning
+    # (sampled at run time) must not be recomputed differently for the two reads.
+    local = materialize(ranged.mapInArrow(local_pass, out_schema), "rolling")
 
     is_head = F.col("_first") & (F.col("_li") <= preceding)
     small = local.where(F.col("_tail") | is_head).select(group, "_pid", "_li", "_first", "_tail", *vals)
-    small = small.checkpoint()
+    small = materialize(small, "rolling-edges")
 
     tails = small.where("_tail").select(group, "_pid", "_li", F.lit(1).alias("_kind"), *vals)
     markers = small.where(~F.col("_tail") & F.col("_first") & (F.col("_li") == 1)).select(

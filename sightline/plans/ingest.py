@@ -26,6 +26,7 @@ from sightline.operators.documents import (
 )
 from sightline.operators.ingest import cap_per_user, filter_since, high_water_mark, read_checkpoints
 from sightline.schemas import FETCH_LIMIT, RAW_OBSERVATION_CSV, RAW_TAXON_CSV, RAW_USER_CSV
+from sightline.session import materialize
 from sightline.sources.checkpoints import has_reset, stored_marks, write_checkpoints
 from sightline.sources.csv_batches import load_csv_batches, read_csv_batches, write_csv_batch
 
@@ -100,14 +101,14 @@ def ingest_incremental(
 
     # Parse the pages once, into the shared checkpoint folder: the quarantine and the selection
     # both read it, and a lost executor recomputes from here rather than from the pages.
-    parsed = parse_documents(scan_pages(pages)).checkpoint()
+    parsed = materialize(parse_documents(scan_pages(pages)), "ingest-parsed")
     bad = validate_documents(None, parsed)
     quarantined = bad.count()
     if quarantined:
         bad.write.mode("errorifexists").parquet(f"{landing_root.rstrip('/')}/quarantine/batch_id={batch_id}")
 
     # The chosen documents are materialised once: three writes and the marks read them.
-    kept = select_documents(pages, all_marks, initial, limit, parsed=parsed).checkpoint()
+    kept = materialize(select_documents(pages, all_marks, initial, limit, parsed=parsed), "ingest-kept")
     n_obs = kept.count()
     if n_obs == 0:
         return IngestResult(False, batch_id, 0, 0, 0, quarantined)

@@ -20,7 +20,7 @@ from sightline.plans.incremental import refresh_feature_mart
 from sightline.plans.refresh import landed_csv_rows, mart_row_counts, with_landed_batches
 from sightline.plans.refresh import rebuild_marts as _rebuild_marts
 from sightline.schemas import RAW_OBSERVATION_COLUMNS, RAW_OBSERVATION_CSV, RAW_TAXON_CSV, RAW_USER_CSV
-from sightline.session import new_run_dir
+from sightline.session import materialize, new_run_dir
 from sightline.sources.csv_batches import batch_path, read_csv_batches, write_csv_batch as _write_csv_batch
 from sightline.sources.checkpoints import stored_marks, write_checkpoints as _write_checkpoints
 from sightline.sources.paths import path_exists
@@ -211,7 +211,7 @@ def quality_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     m = models_from_landing(spark, root)
     # Ten checks and the mart read the staged observations: load them once into the checkpoint
     # folder instead of repeating the latest-arrival aggregation for each.
-    stg = m.stg_observations.checkpoint()
+    stg = materialize(m.stg_observations, "quality-stg")
     m = dataclasses.replace(m, stg_observations=stg, fct_observations=staging.fct_observations(stg))
     loaded_ids = loads.load_raw_observations(scan_table(spark, root, "observations"), ["observation_id"])
     return {

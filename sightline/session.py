@@ -2,14 +2,15 @@
 
 Jobs that write (ingest, loads, mart rebuilds, streams) put their files under the folder the cluster
 names in ``spark.checkpoint.dir``. That folder is shared by every executor, so a lost executor's
-work can be redone from it, and it is also where ``DataFrame.checkpoint()`` cuts long lineages.
+work can be redone from it, and it is also where long lineages are cut by writing intermediate
+tables (``materialize``).
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package assumes: UTC session time, adaptive execution with skew-join
 # splitting, and a window-limit threshold high enough for the 10,000-document fetch cap.
@@ -50,3 +51,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder for one run of a job, under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet into a fresh folder of the shared checkpoint root and return it
+    read back: the lineage is cut, later steps and a lost executor start from the files, and
+    unlike ``DataFrame.checkpoint()`` the plan is computed only once."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
