@@ -2,6 +2,7 @@
 
 from sightline.functions.columns import (
     anchor_date,
+    count_label,
     decimal_text_id,
     instant,
     is_json_object,
@@ -12,6 +13,7 @@ from sightline.functions.columns import (
 
 __all__ = [
     "anchor_date",
+    "count_label",
     "decimal_text_id",
     "instant",
     "is_json_object",

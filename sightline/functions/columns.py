@@ -45,11 +45,16 @@ def anchor_date(c: str | Column) -> Column:
     return F.to_date(F.concat(F.lit("2000-"), _col(c)), "yyyy-MM-dd")
 
 
-def percent_label(c: str | Column) -> Column:
-    """A percentage written with exactly two decimals and a trailing %.
+def count_label(c: str | Column) -> Column:
+    """A count with thousands separators, as the explorer's headline figures show it."""
+    return F.format_number(_col(c).cast("bigint"), 0)
+
+
+def percent_label(c: str | Column, decimals: int = 2) -> Column:
+    """A percentage written with exactly ``decimals`` decimals and a trailing %.
 
     ``format_number`` rounds the exact binary value of the double half-even, so 66.665 (stored as
     66.66500000000000625...) gives 66.67%, as correct rounding requires. Percentages stay below
     1,000, so no grouping separator appears.
     """
-    return F.concat(F.format_number(_col(c), 2), F.lit("%"))
+    return F.concat(F.format_number(_col(c), decimals), F.lit("%"))

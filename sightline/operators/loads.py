@@ -17,6 +17,14 @@ from sightline.functions import decimal_text_id
 ARRIVAL_ORDER = ("batch_id", "line_no")
 
 
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Bag union of landed batches by column name: repeats stay, to be resolved by the load."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Keep, per key, the whole row that is greatest in ``order``.
 

@@ -1,6 +1,6 @@
 import pytest
 
-from sightline.functions import decimal_text_id, instant, percent_label
+from sightline.functions import count_label, decimal_text_id, instant, percent_label
 
 
 @pytest.mark.parametrize("value", [66.665, 0.125, 33.335, 12.5, 100.0, 0.005, 1 / 3 * 100])
@@ -19,3 +19,17 @@ def test_instants_compare_across_offsets(spark):
     assert df.select(instant("a") > instant("b")).first()[0] is True
     bad = spark.createDataFrame([("2025-06-26 23:10:00",), ("yesterday",)], "a string")
     assert [r[0] for r in bad.select(instant("a")).collect()] == [None, None]
+
+
+def test_count_and_one_decimal_labels(spark):
+    df = spark.createDataFrame([(1234567, 94.117647)], "n bigint, p double")
+    row = df.select(count_label("n"), percent_label("p", 1)).first()
+    assert (row[0], row[1]) == ("1,234,567", "94.1%")
+
+
+def test_union_batches_keeps_repeats(spark):
+    from sightline.operators.loads import union_batches
+
+    a = spark.createDataFrame([(1, "x")], "id bigint, v string")
+    b = spark.createDataFrame([(1, "x", 2)], "id bigint, v string, line_no int")
+    assert union_batches(a, b, a).count() == 3
