@@ -23,7 +23,9 @@ def write_checkpoints(marks: DataFrame, root: str, batch_id: str, reset: bool =
     if marks.isEmpty():
         return None
     path = f"{root.rstrip('/')}/checkpoints/batch_id={batch_id}"
-    text = F.date_format(F.col("last_created_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
+    # The offset is written from the session time zone, so the text names the same instant
+    # whatever zone the session runs in.
+    text = F.date_format(F.col("last_created_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     (
         marks.select("username", text.alias("last_created_at"), F.lit(reset).alias("reset"))
         .coalesce(1)
