@@ -141,10 +141,11 @@ def rolling_row_sums(
     spark = df.sparkSession
     checkpoint_root(spark)
     width = preceding + 1
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(group).asc_nulls_first(), *order]
+    # Without an explicit count, adaptive execution may merge neighbouring range partitions to its
+    # target size; merged partitions stay contiguous in the order, which is all the repair needs.
     ranged = (
-        df.repartitionByRange(n, *sort_keys)
+        (df.repartitionByRange(num_partitions, *sort_keys) if num_partitions else df.repartitionByRange(*sort_keys))
         .sortWithinPartitions(*sort_keys)
         .withColumn("_pid", F.spark_partition_id())
     )

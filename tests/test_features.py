@@ -78,3 +78,20 @@ def test_rolling_plan_has_no_cartesian_or_python_row_udf(spark):
     plan = _mart(spark)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_adaptively_merged_range_partitions_stay_exact(spark):
+    rng = random.Random(11)
+    rows = [(i, 1 if rng.random() < 0.6 else rng.randint(2, 9), rng.randint(0, 90), rng.randint(0, 1), rng.randint(0, 1)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "observation_id long, user_id long, observed_at long, a int, b int")
+    order = [F.col("observed_at").asc_nulls_last(), F.col("observation_id").asc()]
+    want = rolling_row_sums_window(df, "user_id", order, ["a", "b"], ["ra", "rb"]).collect()
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "64")
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+        got = rolling_row_sums(df, "user_id", order, ["a", "b"], ["ra", "rb"]).collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert sorted(got) == sorted(want)
