@@ -187,3 +187,87 @@ SELECT user_id, strftime(CAST(observed_on AS DATE), '%Y-%m') AS month, CAST(COUN
     AS research_grade_pct
 FROM loaded_obs WHERE user_id IS NOT NULL AND observed_on IS NOT NULL AND observed_on <> ''
 GROUP BY 1, 2"""
+
+# -- pages, marks and audits --------------------------------------------------------------------
+
+_DOCS = """
+docs AS (
+  SELECT source_file, username, page, CAST(generate_subscripts(results, 1) - 1 AS INTEGER) AS pos, fetched_at,
+         unnest(results) AS raw_json
+  FROM obs_pages),
+objs AS (SELECT * FROM docs WHERE CASE WHEN json_valid(raw_json) THEN json_type(raw_json) = 'OBJECT' ELSE false END),
+marks AS (SELECT username, MAX(CAST(last_created_at AS TIMESTAMPTZ)) AS mark FROM ingest_marks GROUP BY 1),
+since AS (
+  SELECT o.*, TRY_CAST(json_extract_string(o.raw_json, '$.created_at') AS TIMESTAMPTZ) AS ts
+  FROM objs o LEFT JOIN marks m ON o.username = m.username
+  WHERE m.mark IS NULL
+     OR TRY_CAST(json_extract_string(o.raw_json, '$.created_at') AS TIMESTAMPTZ) >= m.mark + INTERVAL 1 SECOND),
+capped AS (
+  SELECT * FROM (SELECT *, rank() OVER (PARTITION BY username ORDER BY ts) AS rk FROM since)
+  WHERE rk <= 10000 OR ts IS NULL)
+"""
+
+SCAN_PAGES_SQL = f"WITH {_DOCS} SELECT source_file, username, page, pos, fetched_at, raw_json FROM docs"
+READ_CHECKPOINTS_SQL = """SELECT username, MAX(CAST(last_created_at AS TIMESTAMPTZ)) AT TIME ZONE 'UTC' AS last_created_at
+FROM ingest_marks GROUP BY 1"""
+FILTER_SINCE_SQL = f"WITH {_DOCS} SELECT source_file, username, page, pos, fetched_at, raw_json FROM since"
+CAP_PER_USER_SQL = f"WITH {_DOCS} SELECT source_file, username, page, pos, fetched_at, raw_json FROM capped"
+HIGH_WATER_MARK_SQL = f"""WITH {_DOCS}
+SELECT username, MAX(ts) AT TIME ZONE 'UTC' AS last_created_at FROM capped GROUP BY 1 HAVING MAX(ts) IS NOT NULL"""
+EXTRACT_USERS_SQL = f"""WITH {_DOCS}, u AS (
+  SELECT TRY_CAST(json_extract(raw_json, '$.user.id') AS BIGINT) AS user_id,
+         json_extract_string(raw_json, '$.user.login') AS login,
+         json_extract_string(raw_json, '$.user.icon_url') AS icon_url, fetched_at, source_file, pos
+  FROM objs)
+SELECT user_id, login, icon_url FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY fetched_at DESC, source_file DESC, pos DESC) AS rn
+  FROM u WHERE user_id IS NOT NULL AND user_id <> 0) WHERE rn = 1"""
+FETCH_CAP_REPORT_SQL = """SELECT regexp_extract(source_file, '^(.*)/[^/]*$', 1) AS fetch, MAX(username) AS username,
+  CAST(COUNT(*) AS BIGINT) AS n_pages, CAST(SUM(len(results)) AS BIGINT) AS n_documents,
+  CAST(COUNT(*) FILTER (WHERE len(results) = 0) AS BIGINT) AS empty_pages,
+  COUNT(*) = 50 AND COUNT(*) FILTER (WHERE len(results) = 0) = 0 AS hit_cap
+FROM obs_pages GROUP BY 1"""
+USERS_TOUCHED_BY_LATE_ROWS_SQL = """WITH r AS (
+  SELECT batch_id, user_id, CAST(NULLIF(observed_on, '') AS DATE) AS d FROM observations WHERE user_id IS NOT NULL)
+SELECT a.batch_id, a.user_id, CAST(COUNT(*) AS BIGINT) AS n_late, MIN(a.d) AS earliest_observed_on
+FROM r a
+WHERE a.d < (SELECT MAX(b.d) FROM r b WHERE b.user_id = a.user_id AND b.batch_id < a.batch_id)
+GROUP BY 1, 2"""
+CHECKPOINT_AUDIT_SQL = """WITH m AS (
+  SELECT username, MAX(CAST(last_created_at AS TIMESTAMPTZ)) AS mark, MAX(last_created_at) AS text_mark
+  FROM ingest_marks GROUP BY 1),
+l AS (
+  SELECT username, MAX(CAST(created_at AS TIMESTAMPTZ)) AS landed_max FROM observations
+  WHERE username IS NOT NULL GROUP BY 1)
+SELECT COALESCE(m.username, l.username) AS username, m.mark AT TIME ZONE 'UTC' AS mark, m.text_mark,
+  l.landed_max AT TIME ZONE 'UTC' AS landed_max,
+  CASE WHEN m.mark IS NULL THEN 'missing' WHEN l.landed_max > m.mark THEN 'behind' ELSE 'ok' END AS status,
+  COALESCE(CAST(m.text_mark AS TIMESTAMPTZ) <> m.mark, false) AS text_differs
+FROM m FULL OUTER JOIN l ON m.username = l.username"""
+VALIDATE_PAGES_SQL = f"""WITH {_DOCS}, r AS (
+  SELECT source_file, page, pos, raw_json,
+    CASE
+      WHEN NOT CASE WHEN json_valid(raw_json) THEN json_type(raw_json) = 'OBJECT' ELSE false END THEN 'invalid_json'
+      WHEN json_type(raw_json, '$.id') IS DISTINCT FROM 'BIGINT' AND json_type(raw_json, '$.id') IS DISTINCT FROM 'UBIGINT'
+        THEN 'missing_id'
+      WHEN NOT coalesce(regexp_matches(json_extract_string(raw_json, '$.created_at'),
+             '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]+)?)?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$'), false)
+        THEN 'missing_created_at'
+    END AS reason
+  FROM docs)
+SELECT source_file, page, pos, reason, raw_json AS raw_text FROM r WHERE reason IS NOT NULL"""
+SKIPPED_UNLANDED_DOCUMENTS_SQL = f"""WITH {_DOCS}, d AS (
+  SELECT o.fetched_at, o.source_file, o.pos, o.username,
+    TRY_CAST(json_extract(o.raw_json, '$.id') AS BIGINT) AS id,
+    json_extract_string(o.raw_json, '$.created_at') AS created_at,
+    TRY_CAST(json_extract_string(o.raw_json, '$.created_at') AS TIMESTAMPTZ) AS ts, m.mark
+  FROM objs o JOIN marks m ON o.username = m.username),
+dd AS (SELECT * FROM d WHERE id IS NOT NULL AND created_at IS NOT NULL),
+per AS (SELECT id, bool_or(coalesce(ts < mark + INTERVAL 1 SECOND, false)) AS any_before FROM dd GROUP BY id),
+last AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, source_file DESC, pos DESC) AS rn FROM dd)
+  WHERE rn = 1)
+SELECT l.id AS observation_id, l.username, l.created_at,
+  CAST(floor((epoch_us(l.mark) - epoch_us(l.ts)) / 1000000.0) AS BIGINT) AS seconds_before_mark
+FROM last l JOIN per p ON l.id = p.id
+WHERE p.any_before AND l.id NOT IN (SELECT observation_id FROM observations WHERE observation_id IS NOT NULL)"""

@@ -26,6 +26,17 @@ CASES = {
     "check_relationships": (ingest_jobs.check_relationships, sql.CHECK_RELATIONSHIPS_SQL),
     "duplicate_landed_rows": (ingest_jobs.duplicate_landed_rows, sql.DUPLICATE_LANDED_ROWS_SQL),
     "observer_life_list": (landing_jobs.observer_life_list, sql.OBSERVER_LIFE_LIST_SQL),
+    "scan_pages": (ingest_jobs.scan_pages, sql.SCAN_PAGES_SQL),
+    "read_checkpoints": (ingest_jobs.read_checkpoints, sql.READ_CHECKPOINTS_SQL),
+    "filter_since": (ingest_jobs.filter_since, sql.FILTER_SINCE_SQL),
+    "cap_per_user": (ingest_jobs.cap_per_user, sql.CAP_PER_USER_SQL),
+    "high_water_mark": (ingest_jobs.high_water_mark, sql.HIGH_WATER_MARK_SQL),
+    "extract_users": (ingest_jobs.extract_users, sql.EXTRACT_USERS_SQL),
+    "fetch_cap_report": (ingest_jobs.fetch_cap_report, sql.FETCH_CAP_REPORT_SQL),
+    "users_touched_by_late_rows": (ingest_jobs.users_touched_by_late_rows, sql.USERS_TOUCHED_BY_LATE_ROWS_SQL),
+    "checkpoint_audit": (ingest_jobs.checkpoint_audit, sql.CHECKPOINT_AUDIT_SQL),
+    "validate_pages": (ingest_jobs.validate_pages, sql.VALIDATE_PAGES_SQL),
+    "skipped_unlanded_documents": (ingest_jobs.skipped_unlanded_documents, sql.SKIPPED_UNLANDED_DOCUMENTS_SQL),
     "monthly_observer_activity": (landing_jobs.monthly_observer_activity, sql.MONTHLY_OBSERVER_ACTIVITY_SQL),
 }
 ORDERED = {"explorer_slice"}
@@ -51,7 +62,7 @@ def _duck(folder, query):
     return [tuple(_norm(v) for v in r) for r in con.execute(query).fetchall()]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.1"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, data_dir, scale, name):
     folder = os.path.join(data_dir, scale)
