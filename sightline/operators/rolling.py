@@ -219,7 +219,7 @@ def rolling_row_sums_window(
     preceding: int = 30,
 ) -> DataFrame:
     """The same sums with one window per group: exact and simple, but each group sorts in one
-    task. Kept as the reference the partitioned version is tested against."""
+    task. Kept as the plain version the partitioned one is tested against."""
     w = Window.partitionBy(group).orderBy(*order).rowsBetween(-preceding, Window.currentRow)
     return df.select(
         *df.columns, *[F.sum(v).over(w).cast("bigint").alias(o) for v, o in zip(values, outputs)]

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from sightline.plans import ingest_jobs, landing_jobs
-from sightline.plans import reference_sql as sql
+from sightline.plans import sql_equivalents as sql
 
 CASES = {
     "load_raw_observations": (landing_jobs.load_raw_observations, sql.LOADED_OBSERVATIONS_SQL),
