@@ -95,3 +95,27 @@ def test_adaptively_merged_range_partitions_stay_exact(spark):
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert sorted(got) == sorted(want)
+
+
+def test_rolling_matches_window_on_generated_frames(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(
+        st.one_of(st.none(), st.integers(1, 4)),
+        st.one_of(st.none(), st.integers(0, 20)),
+        st.integers(0, 1),
+        st.integers(0, 1),
+    )
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(row, min_size=0, max_size=120), st.integers(1, 12), st.integers(0, 5))
+    def check(rows, parts, preceding):
+        data = [(i, u, d, a, b) for i, (u, d, a, b) in enumerate(rows)]
+        df = spark.createDataFrame(data, "observation_id long, user_id long, observed_at long, a int, b int")
+        order = [F.col("observed_at").asc_nulls_last(), F.col("observation_id").asc()]
+        want = rolling_row_sums_window(df, "user_id", order, ["a", "b"], ["ra", "rb"], preceding=preceding).collect()
+        got = rolling_row_sums(df, "user_id", order, ["a", "b"], ["ra", "rb"], preceding=preceding, num_partitions=parts).collect()
+        assert sorted(got) == sorted(want)
+
+    check()
