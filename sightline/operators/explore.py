@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions import anchor_date, month_day, percent_label
 from sightline.operators.joins import broadcast_if_small
-from sightline.schemas import FEATURE_COLUMNS, SLICE_COLUMNS
+from sightline.schemas import SLICE_COLUMNS
 
 DEFAULT_START = dt.date(2023, 1, 1)
 DEFAULT_END = dt.date(2023, 12, 31)
@@ -221,22 +221,3 @@ def list_usernames(users_dim: DataFrame) -> DataFrame:
     """Distinct usernames in binary order, a null username last."""
     return users_dim.select("username").distinct().orderBy(F.col("username").asc_nulls_last())
 
-
-__all__ = [
-    "FEATURE_COLUMNS",
-    "attach_coordinates",
-    "completeness",
-    "explorer_kpis",
-    "explorer_slice",
-    "filter_observed_between",
-    "filter_user",
-    "list_usernames",
-    "observed_range",
-    "refine_date_range",
-    "restrict_to_user",
-    "seasonal_average",
-    "selected_taxon_share",
-    "taxon_count",
-    "taxon_share",
-    "total_observations",
-]

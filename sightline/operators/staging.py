@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline.functions import decimal_text_id, midnight
+from sightline.schemas import STG_OBSERVATION_COLUMNS, STG_TAXON_COLUMNS, STG_USER_COLUMNS
 
 
 def _as_id(df: DataFrame, name: str):
@@ -44,16 +45,14 @@ def stg_users(raw_users: DataFrame) -> DataFrame:
 
 def dim_taxa(staged_taxa: DataFrame) -> DataFrame:
     """Taxon dimension: the staged taxa as they are, without surrogate key or history."""
-    return staged_taxa.select("taxon_id", "taxon_name", "rank", "iconic_taxon_name")
+    return staged_taxa.select(*STG_TAXON_COLUMNS)
 
 
 def dim_users(staged_users: DataFrame) -> DataFrame:
     """User dimension: the staged users as they are."""
-    return staged_users.select("user_id", "username")
+    return staged_users.select(*STG_USER_COLUMNS)
 
 
 def fct_observations(staged_observations: DataFrame) -> DataFrame:
     """Observation facts: ids, observed time and coordinates, without joins."""
-    return staged_observations.select(
-        "observation_id", "user_id", "taxon_id", "observed_at", "latitude", "longitude"
-    )
+    return staged_observations.select(*STG_OBSERVATION_COLUMNS)

@@ -28,7 +28,7 @@ from sightline.operators.ingest import cap_per_user, filter_since, high_water_ma
 from sightline.schemas import FETCH_LIMIT, RAW_OBSERVATION_CSV, RAW_TAXON_CSV, RAW_USER_CSV
 from sightline.session import materialize
 from sightline.sources.checkpoints import has_reset, stored_marks, write_checkpoints
-from sightline.sources.csv_batches import load_csv_batches, read_csv_batches, write_csv_batch
+from sightline.sources.csv_batches import load_csv_batches, write_csv_batch
 
 
 @dataclass
@@ -127,11 +127,6 @@ def ingest_incremental(
     return IngestResult(True, batch_id, n_obs, n_taxa, n_users, quarantined)
 
 
-def read_landed_observations(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Every landed observation row of CSV batches, with ``batch_id`` and in-batch ``line_no``."""
-    return read_csv_batches(spark, landing_root, "observations", RAW_OBSERVATION_CSV)
-
-
 def load_observations(spark: SparkSession, landing_root: str) -> DataFrame:
     return load_csv_batches(spark, landing_root, "observations", RAW_OBSERVATION_CSV, "observation_id")
 

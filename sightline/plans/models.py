@@ -87,6 +87,3 @@ def landed_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
 def models_from_landing(spark: SparkSession, root: str) -> Models:
     return build_models(*landed_tables(spark, root))
 
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

@@ -93,21 +93,6 @@ SLICE_COLUMNS = FEATURE_COLUMNS + ["latitude", "longitude"]
 # Ranks the taxon dimension accepts: the seven Linnaean ranks.
 ACCEPTED_RANKS = ["kingdom", "phylum", "class", "order", "family", "genus", "species"]
 
-# Iconic taxa the explorer offers for selection.
-SELECTABLE_TAXA = [
-    "Aves",
-    "Insecta",
-    "Plantae",
-    "Fungi",
-    "Mammalia",
-    "Reptilia",
-    "Amphibia",
-    "Mollusca",
-    "Arachnida",
-    "Actinopterygii",
-    "Animalia",
-]
-
 # Fetch limits per observer and run: 50 pages of 200 documents.
 PAGE_SIZE = 200
 MAX_PAGES = 50
