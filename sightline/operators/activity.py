@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,3 +39,31 @@ def monthly_observer_activity(raw_observations: DataFrame) -> DataFrame:
             (F.count_if(grade == "research") / F.count(F.lit(1)) * F.lit(100.0)).alias("research_grade_pct"),
         )
     )
+
+
+def observer_streaks(staged_observations: DataFrame) -> DataFrame:
+    """Per observer: the longest run of consecutive calendar days with at least one observation,
+    its first day, and the number of distinct observed days.
+
+    Rows collapse to one per observer and day first, so the gaps-and-islands window per observer
+    spans at most the days that observer was active, never their observations.
+    """
+    days = (
+        staged_observations.where(F.col("user_id").isNotNull() & F.col("observed_at").isNotNull())
+        .select("user_id", F.to_date("observed_at").alias("day"))
+        .distinct()
+    )
+    w = Window.partitionBy("user_id").orderBy("day")
+    # Consecutive days share day - row_number, which identifies each run.
+    runs = days.withColumn("_run", F.date_sub(F.col("day"), F.row_number().over(w).cast("int")))
+    per_run = runs.groupBy("user_id", "_run").agg(F.count(F.lit(1)).alias("_len"), F.min("day").alias("_start"))
+    best = per_run.groupBy("user_id").agg(
+        F.max(F.struct(F.col("_len"), (-F.unix_date("_start")).alias("_neg_start"), F.col("_start"))).alias("_best"),
+        F.sum("_len").cast("bigint").alias("active_days"),
+    )
+    return best.select(
+        "user_id",
+        F.col("_best._len").cast("bigint").alias("longest_streak_days"),
+        F.col("_best._start").alias("streak_start"),
+        "active_days",
+    )

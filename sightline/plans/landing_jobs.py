@@ -226,3 +226,8 @@ def monthly_observer_activity(spark: SparkSession, root: str) -> DataFrame:
         scan_table(spark, root, "observations"), ["observation_id", "user_id", "taxon_id", "observed_on", "raw_json"]
     )
     return activity.monthly_observer_activity(raw)
+
+
+def observer_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per observer, the longest run of consecutive observed days and when it began."""
+    return activity.observer_streaks(models_from_landing(spark, root).stg_observations)

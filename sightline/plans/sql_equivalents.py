@@ -271,3 +271,19 @@ SELECT l.id AS observation_id, l.username, l.created_at,
   CAST(floor((epoch_us(l.mark) - epoch_us(l.ts)) / 1000000.0) AS BIGINT) AS seconds_before_mark
 FROM last l JOIN per p ON l.id = p.id
 WHERE p.any_before AND l.id NOT IN (SELECT observation_id FROM observations WHERE observation_id IS NOT NULL)"""
+OBSERVER_STREAKS_SQL = f"""WITH {_LOADED}, days AS (
+  SELECT DISTINCT user_id, CAST(observed_at AS DATE) AS day FROM stg_obs
+  WHERE user_id IS NOT NULL AND observed_at IS NOT NULL),
+runs AS (
+  SELECT a.user_id, a.day AS start_day,
+    (SELECT MIN(b.day) FROM days b WHERE b.user_id = a.user_id AND b.day >= a.day
+       AND NOT EXISTS (SELECT 1 FROM days c WHERE c.user_id = a.user_id AND c.day = b.day + 1)) AS end_day
+  FROM days a
+  WHERE NOT EXISTS (SELECT 1 FROM days p WHERE p.user_id = a.user_id AND p.day = a.day - 1)),
+ranked AS (
+  SELECT user_id, start_day, CAST(end_day - start_day + 1 AS BIGINT) AS len,
+    row_number() OVER (PARTITION BY user_id ORDER BY end_day - start_day DESC, start_day ASC) AS rn
+  FROM runs)
+SELECT r.user_id, r.len AS longest_streak_days, r.start_day AS streak_start,
+  (SELECT CAST(COUNT(*) AS BIGINT) FROM days d WHERE d.user_id = r.user_id) AS active_days
+FROM ranked r WHERE rn = 1"""

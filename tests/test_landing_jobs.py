@@ -38,6 +38,7 @@ CASES = {
     "validate_pages": (ingest_jobs.validate_pages, sql.VALIDATE_PAGES_SQL),
     "skipped_unlanded_documents": (ingest_jobs.skipped_unlanded_documents, sql.SKIPPED_UNLANDED_DOCUMENTS_SQL),
     "monthly_observer_activity": (landing_jobs.monthly_observer_activity, sql.MONTHLY_OBSERVER_ACTIVITY_SQL),
+    "observer_streaks": (landing_jobs.observer_streaks, sql.OBSERVER_STREAKS_SQL),
 }
 ORDERED = {"explorer_slice"}
 
