@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.functions import decimal_text_id
 from sightline.operators import audit, documents, ingest, loads, quality, staging
 from sightline.plans import ingest as ingest_plan
 from sightline.plans.models import models_from_landing
@@ -26,13 +27,6 @@ from sightline.sources.checkpoints import stored_marks, write_checkpoints as _wr
 from sightline.sources.paths import path_exists
 from sightline.sources.tables import materialize_table, scan_table
 
-RAW_OBSERVATION_TYPES = {
-    "observation_id": "bigint",
-    "taxon_id": "decimal(38,0)",
-    "latitude": "double",
-    "longitude": "double",
-    "user_id": "bigint",
-}
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
@@ -45,14 +39,14 @@ def _marks(spark: SparkSession, root: str) -> DataFrame:
 
 def typed_raw_observations(rows: DataFrame) -> DataFrame:
     """Ten raw observation columns with their types, from text read back out of CSV."""
-    return rows.select(
-        *[
-            (F.col(c).cast(RAW_OBSERVATION_TYPES[c]).cast("bigint") if c == "taxon_id" else F.col(c).cast(RAW_OBSERVATION_TYPES[c])).alias(c)
-            if c in RAW_OBSERVATION_TYPES
-            else F.col(c)
-            for c in RAW_OBSERVATION_COLUMNS
-        ]
-    )
+    typed = {
+        "observation_id": F.col("observation_id").cast("bigint"),
+        "taxon_id": decimal_text_id("taxon_id"),
+        "latitude": F.col("latitude").cast("double"),
+        "longitude": F.col("longitude").cast("double"),
+        "user_id": F.col("user_id").cast("bigint"),
+    }
+    return rows.select(*[typed.get(c, F.col(c)).alias(c) for c in RAW_OBSERVATION_COLUMNS])
 
 
 # -- pages and documents ----------------------------------------------------------------------
