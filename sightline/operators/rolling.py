@@ -142,10 +142,11 @@ def rolling_row_sums(
     checkpoint_root(spark)
     width = preceding + 1
     sort_keys = [F.col(group).asc_nulls_first(), *order]
-    # Without an explicit count, adaptive execution may merge neighbouring range partitions to its
-    # target size; merged partitions stay contiguous in the order, which is all the repair needs.
+    # One range partition per shuffle partition keeps the Arrow pass as parallel as the session
+    # is configured for. (Adaptively merged partitions would also be exact: they stay contiguous.)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        (df.repartitionByRange(num_partitions, *sort_keys) if num_partitions else df.repartitionByRange(*sort_keys))
+        df.repartitionByRange(n, *sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn("_pid", F.spark_partition_id())
     )
