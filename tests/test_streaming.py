@@ -91,3 +91,21 @@ def test_upsert_taxa_replay_safe(spark, scratch):
     names = {r.taxon_id: r.name for r in out.collect()}
     assert names == {4: "four", 5: "t5", 6: "t6", 7: "t7", 8: "t8"}
     assert out.where(F.col("taxon_id") == 4).first().iconic_taxon_name == "Fungi"
+
+
+def test_replayed_micro_batch_lands_rows_once(spark, scratch):
+    pages_root, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    _land(pages_root, FIRST)
+    page_stream.ingest_stream(spark, pages_root, out, ckpt, max_files_per_trigger=1)
+    before = sorted(page_stream.read_stream_output(spark, out, "observations").drop("batch").collect())
+    # Forget that the last micro-batch committed, as a crash after its writes would: the restart
+    # replays that batch with the same id, and its folder is overwritten rather than added to.
+    commits = os.path.join(_local(ckpt), "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    page_stream.ingest_stream(spark, pages_root, out, ckpt, max_files_per_trigger=1)
+    after = sorted(page_stream.read_stream_output(spark, out, "observations").drop("batch").collect())
+    assert after == before and len(after) == 4
