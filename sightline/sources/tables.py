@@ -6,8 +6,12 @@ high-water marks (``ingest_marks``) and the pages fetched but not yet ingested (
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sightline.sources.attempts import chosen_attempts, write_attempt
+
 LANDED_TABLES = ("observations", "taxa", "observers", "ingest_marks", "obs_pages")
 
 
@@ -23,10 +27,17 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def materialize_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a mart in full, replacing earlier contents, and return it read back from storage.
+    """Write a mart in full as a new version under ``path`` and return it read back.
 
-    The path is a fresh folder per rebuild or the same folder each time; ``overwrite`` replaces it
-    whole, so a rebuild from unchanged input writes identical rows.
+    Each rebuild adds a version folder and deletes nothing; the newest complete version
+    (``latest_table``) replaces the earlier ones for every reader, so a rebuild from unchanged
+    input yields identical rows.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    attempt = write_attempt(df, f"{path.rstrip('/')}/version={time.time_ns():020d}")
+    return df.sparkSession.read.parquet(attempt)
+
+
+def latest_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest completely written version of a mart written by ``materialize_table``."""
+    chosen = chosen_attempts(spark, path)
+    return spark.read.parquet(chosen[max(chosen)])

@@ -109,3 +109,12 @@ def test_replayed_micro_batch_lands_rows_once(spark, scratch):
     page_stream.ingest_stream(spark, pages_root, out, ckpt, max_files_per_trigger=1)
     after = sorted(page_stream.read_stream_output(spark, out, "observations").drop("batch").collect())
     assert after == before and len(after) == 4
+
+
+def test_rebuilt_marts_add_versions_and_readers_take_the_newest(spark, scratch):
+    from sightline.sources.tables import latest_table, materialize_table
+
+    first = materialize_table(spark.createDataFrame([(1,)], "n int"), f"{scratch}/mart")
+    second = materialize_table(spark.createDataFrame([(2,)], "n int"), f"{scratch}/mart")
+    assert first.collect()[0].n == 1 and second.collect()[0].n == 2
+    assert latest_table(spark, f"{scratch}/mart").collect()[0].n == 2
