@@ -287,3 +287,48 @@ ranked AS (
 SELECT r.user_id, r.len AS longest_streak_days, r.start_day AS streak_start,
   (SELECT CAST(COUNT(*) AS BIGINT) FROM days d WHERE d.user_id = r.user_id) AS active_days
 FROM ranked r WHERE rn = 1"""
+
+def _nn(table: str, src: str, col: str) -> str:
+    return f"SELECT '{table}', 'not_null', '{col}', CAST(COUNT(*) FILTER (WHERE {col} IS NULL) AS BIGINT) FROM {src}"
+
+
+def _uq(table: str, src: str, col: str) -> str:
+    return (f"SELECT '{table}', 'unique', '{col}', CAST(COUNT(*) AS BIGINT) FROM "
+            f"(SELECT {col} FROM {src} WHERE {col} IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)")
+
+
+def _rel(table: str, src: str, col: str, parent: str, pcol: str) -> str:
+    return (f"SELECT '{table}', 'relationships', '{col}', CAST(COUNT(*) AS BIGINT) FROM {src} c "
+            f"WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col})")
+
+
+_QUALITY_PARTS = [
+    _nn("observations", "loaded_obs", "observation_id"), _uq("observations", "loaded_obs", "observation_id"),
+    _nn("taxa", "loaded_taxa", "taxon_id"), _uq("taxa", "loaded_taxa", "taxon_id"),
+    _nn("users", "loaded_users", "user_id"), _uq("users", "loaded_users", "user_id"),
+    _nn("stg_observations", "stg_obs", "observation_id"), _uq("stg_observations", "stg_obs", "observation_id"),
+    _nn("stg_observations", "stg_obs", "user_id"), _rel("stg_observations", "stg_obs", "user_id", "stg_users", "user_id"),
+    _nn("stg_observations", "stg_obs", "taxon_id"), _rel("stg_observations", "stg_obs", "taxon_id", "stg_taxa", "taxon_id"),
+    _nn("stg_taxa", "stg_taxa", "taxon_id"), _uq("stg_taxa", "stg_taxa", "taxon_id"),
+    _nn("stg_users", "stg_users", "user_id"), _uq("stg_users", "stg_users", "user_id"),
+    _nn("dim_taxa", "stg_taxa", "taxon_id"), _uq("dim_taxa", "stg_taxa", "taxon_id"),
+    _nn("dim_taxa", "stg_taxa", "taxon_name"),
+    "SELECT 'dim_taxa', 'accepted_values', 'rank', CAST(COUNT(*) FILTER (WHERE rank IS NOT NULL AND rank NOT IN "
+    "('kingdom', 'phylum', 'class', 'order', 'family', 'genus', 'species')) AS BIGINT) FROM stg_taxa",
+    _nn("dim_users", "stg_users", "user_id"), _uq("dim_users", "stg_users", "user_id"),
+    _nn("fct_observations", "stg_obs", "observation_id"), _uq("fct_observations", "stg_obs", "observation_id"),
+    _rel("fct_observations", "stg_obs", "user_id", "stg_users", "user_id"),
+    _rel("fct_observations", "stg_obs", "taxon_id", "stg_taxa", "taxon_id"),
+    _nn("fct_observations", "stg_obs", "observed_at"),
+    _nn("fct_observation_features", "features", "rolling_insecta_30"),
+    "SELECT 'fct_observation_features', 'expression_is_true', 'rolling_insecta_30', "
+    "CAST(COUNT(*) FILTER (WHERE NOT (rolling_insecta_30 >= 0)) AS BIGINT) FROM features",
+    _nn("fct_observation_features", "features", "rolling_aves_30"),
+    "SELECT 'fct_observation_features', 'expression_is_true', 'rolling_aves_30', "
+    "CAST(COUNT(*) FILTER (WHERE NOT (rolling_aves_30 >= 0)) AS BIGINT) FROM features",
+]
+QUALITY_REPORT_SQL = (
+    f"WITH {_LOADED}, report(table_name, check_name, column_name, failures) AS (\n"
+    + "\nUNION ALL\n".join(_QUALITY_PARTS)
+    + ")\nSELECT table_name, check_name, column_name, failures, failures = 0 AS passed FROM report"
+)

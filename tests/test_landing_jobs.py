@@ -25,6 +25,7 @@ CASES = {
     "selected_taxon_share": (landing_jobs.selected_taxon_share, sql.SELECTED_TAXON_SHARE_SQL),
     "check_relationships": (ingest_jobs.check_relationships, sql.CHECK_RELATIONSHIPS_SQL),
     "duplicate_landed_rows": (ingest_jobs.duplicate_landed_rows, sql.DUPLICATE_LANDED_ROWS_SQL),
+    "quality_report": (ingest_jobs.quality_report, sql.QUALITY_REPORT_SQL),
     "observer_life_list": (landing_jobs.observer_life_list, sql.OBSERVER_LIFE_LIST_SQL),
     "scan_pages": (ingest_jobs.scan_pages, sql.SCAN_PAGES_SQL),
     "read_checkpoints": (ingest_jobs.read_checkpoints, sql.READ_CHECKPOINTS_SQL),
