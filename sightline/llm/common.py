@@ -43,9 +43,11 @@ def number_rows(frame: DataFrame, order: Iterable[Column], name: str) -> DataFra
 
     Rows are dealt out by ranges of ``order`` and numbered within each range; the ranges' row counts,
     one number per partition, give the offsets. So no task sorts more than its range. ``order`` should
-    end in a column that tells equal rows apart, or a large tie stays in one range.
+    end in a column that tells equal rows apart, or a large tie stays in one range. ``frame`` is
+    written first, as finding the ranges reads it once more.
     """
     order = list(order)
+    frame = materialize(frame, "unnumbered")
     local = free_name(frame, "row_in_range")
     ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
     written = materialize(ranged.withColumn(local, F.monotonically_increasing_id()), "numbered")
@@ -66,6 +68,24 @@ def number_rows(frame: DataFrame, order: Iterable[Column], name: str) -> DataFra
     )
 
 
+def split_by_keys(frame: DataFrame, key: str, keys: DataFrame, slots: int = 1 << 27) -> tuple[DataFrame, DataFrame]:
+    """``frame`` in two parts: rows whose ``key`` may be in ``keys`` (one column), and rows that aren't.
+
+    A join of the first part with ``keys`` then moves few rows that it drops. Keys are marked in a
+    bitmap of ``slots`` bits, at most 16 MB, which is broadcast; the more keys, the less it tells apart.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(F.lit(11), F.col(c)), F.lit(slots))
+    number, position = F.bitmap_bucket_number, F.bitmap_bit_position
+    own = keys.select(slot(keys.columns[0]).alias("slot"))
+    marks, bits = free_name(frame, "key_marks"), free_name(frame, "key_bits")
+    bitmap = own.groupBy(number("slot").alias(marks)).agg(F.bitmap_construct_agg(position("slot")).alias(bits))
+    joined = frame.join(F.broadcast(materialize(bitmap, "bitmap")), number(slot(key)) == F.col(marks), "left")
+    at = position(slot(key))
+    octet = F.conv(F.hex(F.substring(F.col(bits), (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.call_function("getbit", octet, (at % 8).cast("int")) == 1, F.lit(False))
+    return joined.where(marked).drop(marks, bits), joined.where(~marked).drop(marks, bits)
+
+
 def grouped(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``frame`` dealt out and sorted so that the rows of each key lie together, for ``runs_of``."""
     return frame.repartition(*keys).sortWithinPartitions(*keys)

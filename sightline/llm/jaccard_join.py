@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.common import free_name, grouped, runs_of
+from sightline.llm.common import free_name, grouped, runs_of, split_by_keys
 from sightline.llm.components import components
 from sightline.llm.shingles import mixed, shingle_sets
 from sightline.session import materialize
@@ -216,7 +216,9 @@ def jaccard_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     candidates = components(candidate_links(sets, threshold))
     members = candidates.union(candidates.select("root", "root").distinct()).join(sets.select("node", F.col("first.row").alias("row")), "node")
     named = docs.select(row_key(key, text).alias("row"), F.col(text).alias("text"))
-    dealt = blocks(counted(materialize(members, "groups"), "root"), "node", BUCKET_SETS)
+    members = materialize(members, "groups")
+    named, _ = split_by_keys(named, "row", members.select("row"))
+    dealt = blocks(counted(members, "root"), "node", BUCKET_SETS)
     checked = materialize(exact_links(dealt.join(named, "row"), width, threshold), "links")
     classes = components(checked.select("a", "b"))
     links = checked.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
@@ -232,7 +234,10 @@ def jaccard_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each class left, the one with the smallest key. Documents without
     words stay. Of rows that are alike in key and text, one stays."""
-    dropped = jaccard_classes(docs, key, text, **options).where("not kept").select("row")
+    classes = materialize(jaccard_classes(docs, key, text, **options).select("row", "kept"), "classes")
     row = free_name(docs, "row")
+    dropped = classes.where("not kept").select(F.col("row").alias(row))
+    repeated = classes.groupBy(F.col("row").alias(row)).count().where("count > 1").select(row)
     named = docs.withColumn(row, row_key(key, text))
-    return named.join(dropped.withColumnRenamed("row", row), row, "left_anti").dropDuplicates([row]).select(docs.columns)
+    doubtful, rest = split_by_keys(named, row, dropped.union(repeated))
+    return doubtful.join(dropped, row, "left_anti").dropDuplicates([row]).unionByName(rest).select(docs.columns)
