@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm import jaccard_join, language, mixing, packing, secrets
+from sightline.llm import jaccard_join, language, mixing, neighbours, packing, pseudonyms, quality, secrets, warc
+from sightline.session import new_run_dir
 from sightline.sources.tables import scan_table
 
 
@@ -40,3 +42,30 @@ def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = No
     folder of tokenizer files, from the environment variable TOKENIZER_DIR unless given."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(scan_table(spark, root, "documents").select("doc_id", "text"), path)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector."""
+    return neighbours.nearest_neighbours(scan_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality, learnt from heuristic labellers alone."""
+    return quality.score_quality(scan_table(spark, root, "documents"))
+
+
+def archived_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Archives all pages, reads the archives back, and lists each page's record."""
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(scan_table(spark, root, "pages"), path)
+    captures = warc.assemble_captures(warc.read_records(spark, path, keep_blocks=False))
+    page = lambda field: F.regexp_extract(F.col(f"response.{field}"), r"^<urn:page:(-?\d+):", 1).try_cast("long")
+    digest = F.substring_index("response.payload_digest", ":", -1).alias("payload_digest")
+    return captures.select(page("record_id").alias("page_id"), "response.payload_bytes", digest, F.col("response.type").alias("record_type"), page("refers_to").alias("refers_to"))
+
+
+def pseudonymous_documents(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced. ``secret`` keys the replacements; it comes from
+    the environment variable PSEUDONYM_KEY unless given, and is otherwise new in every run."""
+    secret = secret or os.environ.get("PSEUDONYM_KEY") or token_hex()
+    return pseudonyms.pseudonymise(scan_table(spark, root, "documents").select("doc_id", "text"), secret)
