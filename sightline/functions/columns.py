@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date and time with a UTC offset (or Z), as the service writes creation instants.
-ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})$"
+ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def _col(c: str | Column) -> Column:
@@ -15,13 +15,17 @@ def _col(c: str | Column) -> Column:
 
 def decimal_text_id(c: str | Column) -> Column:
     """Integer id from decimal text: ``47219`` and ``47219.0`` both give 47219; other text raises."""
-    return _col(c).cast("decimal(38,0)").cast("bigint")
+    text = _col(c).cast("string")
+    whole = F.substring_index(text, ".", 1).cast("bigint")
+    error = F.raise_error(F.concat(F.lit("not a whole id: "), text)).cast("bigint")
+    return F.when(text.isNull(), F.lit(None)).when(text.rlike(r"^-?[0-9]+(\.0+)?$"), whole).otherwise(error)
 
 
 def midnight(c: str | Column) -> Column:
-    """``yyyy-MM-dd`` text to midnight without time zone; null or empty text gives null."""
+    """``yyyy-MM-dd`` text to midnight without time zone; null or empty text gives null, and any other
+    text raises."""
     text = _col(c)
-    return F.when(text == "", F.lit(None)).otherwise(text).cast("timestamp_ntz")
+    return F.to_date(F.when(text != "", text), "yyyy-MM-dd").cast("timestamp_ntz")
 
 
 def instant(c: str | Column) -> Column:
@@ -32,7 +36,10 @@ def instant(c: str | Column) -> Column:
 
 def is_json_object(c: str | Column) -> Column:
     """True when the text parses as a JSON object (not an array, scalar or broken text)."""
-    return F.json_object_keys(_col(c)).isNotNull()
+    text = _col(c)
+    # The first parser also takes single quotes and ignores what follows the object.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.json_object_keys(text).isNotNull() & F.try_parse_json(text).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def month_day(c: str | Column) -> Column:

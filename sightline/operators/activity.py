@@ -27,16 +27,15 @@ def observer_life_list(staged_observations: DataFrame, taxa_dim: DataFrame) -> D
 
 def monthly_observer_activity(raw_observations: DataFrame) -> DataFrame:
     """Per observer and month of observation: observations, distinct identified taxa, and the
-    share of research-grade documents (read from the stored document text)."""
+    share of research-grade ones."""
     rows = raw_observations.where(F.col("user_id").isNotNull() & F.col("observed_on").isNotNull() & (F.col("observed_on") != ""))
     month = F.date_format(F.to_date("observed_on"), "yyyy-MM")
-    grade = F.get_json_object("raw_json", "$.quality_grade")
     return (
         rows.groupBy("user_id", month.alias("month"))
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("n_observations"),
             F.count_distinct("taxon_id").cast("bigint").alias("n_taxa"),
-            (F.count_if(grade == "research") / F.count(F.lit(1)) * F.lit(100.0)).alias("research_grade_pct"),
+            (F.count_if(F.col("quality_grade") == "research") / F.count(F.lit(1)) * F.lit(100.0)).alias("research_grade_pct"),
         )
     )
 

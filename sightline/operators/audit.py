@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sightline.functions import instant, midnight
 from sightline.operators.documents import arrival_order
 from sightline.operators.ingest import read_checkpoints
-from sightline.operators.joins import broadcast_if_small
 from sightline.schemas import MAX_PAGES
 
 
@@ -26,7 +25,7 @@ def duplicate_landed_rows(tables: dict[str, DataFrame]) -> DataFrame:
         repeated = (
             hashed.groupBy("batch_id", "_h").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1").select("batch_id", "_h")
         )
-        candidates = hashed.join(broadcast_if_small(repeated), ["batch_id", "_h"], "left_semi").drop("_h")
+        candidates = hashed.join(repeated, ["batch_id", "_h"], "left_semi").drop("_h")
         parts.append(
             candidates.groupBy(*df.columns)
             .agg(F.count(F.lit(1)).alias("_n"))
@@ -106,7 +105,7 @@ def skipped_unlanded_documents(parsed: DataFrame, marks: DataFrame, observations
     ``parsed`` is the scanned pages with ``doc`` and ``is_object``. Reported per distinct id with
     the text of its last-arriving copy and how many whole seconds that copy lies before the mark.
     """
-    marks_now = broadcast_if_small(read_checkpoints(marks).select(F.col("username").alias("_u"), F.col("last_created_at").alias("_mark")))
+    marks_now = read_checkpoints(marks).select(F.col("username").alias("_u"), F.col("last_created_at").alias("_mark"))
     docs = (
         parsed.where(F.col("is_object") & F.col("doc.id").isNotNull() & F.col("doc.created_at").isNotNull())
         .select(*arrival_order(), "username", F.col("doc.id").alias("observation_id"), F.col("doc.created_at").alias("created_at"))

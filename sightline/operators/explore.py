@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions import anchor_date, month_day, percent_label
-from sightline.operators.joins import broadcast_if_small
 from sightline.schemas import SLICE_COLUMNS
 
 DEFAULT_START = dt.date(2023, 1, 1)
@@ -74,9 +73,9 @@ def restrict_to_user(df: DataFrame, users_dim: DataFrame, usernames: Sequence[st
     """Keep feature rows once per user-dimension row of the same ``user_id`` whose username is
     chosen; ``None`` keeps rows whose user has any dimension row."""
     if usernames is None:
-        ids = broadcast_if_small(users_dim.select("user_id").where(F.col("user_id").isNotNull()))
+        ids = users_dim.select("user_id").where(F.col("user_id").isNotNull())
         return df.join(ids, "user_id", "left_semi").select(*df.columns)
-    chosen = broadcast_if_small(users_named(users_dim, usernames).select("user_id"))
+    chosen = users_named(users_dim, usernames).select("user_id")
     return df.join(chosen, "user_id", "inner").select(*df.columns)
 
 

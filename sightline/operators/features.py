@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.operators.joins import broadcast_if_small, left_join_spreading_null_keys
+from sightline.operators.joins import left_join_spreading_null_keys
 from sightline.operators.rolling import rolling_day_sums, rolling_row_sums, rolling_row_sums_window
 from sightline.schemas import FEATURE_COLUMNS, ROLLING_PRECEDING, TAXON_FLAGS
 
@@ -28,7 +28,7 @@ def enrich_with_taxon(staged_observations: DataFrame, taxa_dim: DataFrame, keep:
     The dimension is broadcast while it is small; otherwise the join shuffles with unidentified
     rows spread over many partitions rather than gathered under the null key.
     """
-    taxa = broadcast_if_small(taxa_dim.select("taxon_id", "iconic_taxon_name"))
+    taxa = taxa_dim.select("taxon_id", "iconic_taxon_name")
     cols = ENRICHED_COLUMNS[:4] + list(keep)
     joined = left_join_spreading_null_keys(
         staged_observations.select(*cols), taxa, "taxon_id", ["iconic_taxon_name"], spread_by="observation_id"

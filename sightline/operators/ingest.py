@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions import instant
-from sightline.operators.joins import broadcast_if_small
 from sightline.schemas import FETCH_LIMIT
 
 
@@ -19,9 +18,7 @@ def read_checkpoints(marks: DataFrame) -> DataFrame:
 def filter_since(docs: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Keep documents created at or after their requester's mark plus one second, and all
     documents of requesters without a mark (a null requester never matches a mark)."""
-    marks = broadcast_if_small(
-        checkpoints.select(F.col("username").alias("_mark_user"), F.col("last_created_at").alias("_mark"))
-    )
+    marks = checkpoints.select(F.col("username").alias("_mark_user"), F.col("last_created_at").alias("_mark"))
     joined = docs.join(marks, F.col("username") == F.col("_mark_user"), "left")
     created = instant(F.col("doc.created_at"))
     keep = F.col("_mark").isNull() | (created >= F.col("_mark") + F.expr("INTERVAL 1 SECOND"))
@@ -54,7 +51,7 @@ def cap_per_user(docs: DataFrame, limit: int = FETCH_LIMIT, salts: int = 64) ->
         .where(F.col("_r") == limit)
         .select(F.col("username").alias("_cut_user"), F.col("_ts").alias("_cut"))
     )
-    joined = ts.join(broadcast_if_small(cut), F.col("username").eqNullSafe(F.col("_cut_user")), "left")
+    joined = ts.join(cut, F.col("username").eqNullSafe(F.col("_cut_user")), "left")
     keep = F.col("_cut").isNull() | F.col("_ts").isNull() | (F.col("_ts") <= F.col("_cut"))
     return joined.where(keep).drop("_cut_user", "_cut", "_ts")
 

@@ -7,19 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a dimension-like side is broadcast; past it the join shuffles and adaptive
-# execution splits skewed partitions of the large side.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it: a side that grows with the data is
-    broadcast while it stays under ``max_rows`` and shuffled beyond."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def left_join_spreading_null_keys(
     big: DataFrame, small: DataFrame, key: str, small_cols: Sequence[str], spread_by: str, buckets: int = 1024
 ) -> DataFrame:

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.operators.joins import broadcast_if_small
 from sightline.schemas import ACCEPTED_RANKS
 
 
@@ -39,7 +38,7 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence[str] = AC
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-null ``column`` matches no ``parent.field``."""
-    keys = broadcast_if_small(parent.select(F.col(field).alias("_parent_key")).where("_parent_key IS NOT NULL").distinct())
+    keys = parent.select(F.col(field).alias("_parent_key")).where("_parent_key IS NOT NULL").distinct()
     return child.where(F.col(column).isNotNull()).join(
         keys, F.col(column) == F.col("_parent_key"), "left_anti"
     )

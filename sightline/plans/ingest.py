@@ -65,12 +65,11 @@ def latest_batch_id(*frames: DataFrame) -> str | None:
 
 
 def select_documents(
-    pages: DataFrame, marks: DataFrame, initial: bool = False, limit: int = FETCH_LIMIT, parsed: DataFrame | None = None
+    pages: DataFrame, marks: DataFrame, initial: bool = False, limit: int = FETCH_LIMIT
 ) -> DataFrame:
     """The documents a run ingests: JSON objects, newer than their requester's mark unless
     ``initial``, capped per requester. Keeps the scan columns and the parsed ``doc``."""
-    parsed = parsed if parsed is not None else parse_documents(scan_pages(pages))
-    docs = parsed.where("is_object")
+    docs = parse_documents(scan_pages(pages)).where("is_object")
     if not initial:
         docs = filter_since(docs, read_checkpoints(marks))
     return cap_per_user(docs, limit)
@@ -89,7 +88,7 @@ def ingest_incremental(
     """Run one ingest over ``pages`` and land its batches under ``landing_root``.
 
     ``marks`` are the stored marks besides those under ``landing_root/checkpoints`` (for example a
-    mark table kept elsewhere). Elements that are not valid documents are written to
+    mark table kept elsewhere). Elements that are not JSON objects are written to
     ``landing_root/quarantine`` and the run continues with the rest. Returns whether anything landed.
     ``commit_marks=False`` stops before the marks, as a crash after landing would.
     """
@@ -99,16 +98,15 @@ def ingest_incremental(
         older = marks.select("username", "last_created_at").join(has_reset(spark, landing_root), "username", "left_anti")
         all_marks = all_marks.unionByName(older)
 
-    # Parse the pages once, into the shared checkpoint folder: the quarantine and the selection
-    # both read it, and a lost executor recomputes from here rather than from the pages.
-    parsed = materialize(parse_documents(scan_pages(pages)), "ingest-parsed")
-    bad = validate_documents(None, parsed)
-    quarantined = bad.count()
+    # Only what the run keeps is written: elements that are not JSON objects, and the chosen
+    # documents, which three writes and the marks read.
+    broken = validate_documents(scan_pages(pages)).where(F.col("reason") == "invalid_json")
+    broken = materialize(broken, "ingest-broken")
+    quarantined = broken.count()
     if quarantined:
-        bad.write.mode("errorifexists").parquet(f"{landing_root.rstrip('/')}/quarantine/batch_id={batch_id}")
+        broken.write.mode("errorifexists").parquet(f"{landing_root.rstrip('/')}/quarantine/batch_id={batch_id}")
 
-    # The chosen documents are materialised once: three writes and the marks read them.
-    kept = materialize(select_documents(pages, all_marks, initial, limit, parsed=parsed), "ingest-kept")
+    kept = materialize(select_documents(pages, all_marks, initial, limit), "ingest-kept")
     n_obs = kept.count()
     if n_obs == 0:
         return IngestResult(False, batch_id, 0, 0, 0, quarantined)

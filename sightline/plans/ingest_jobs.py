@@ -147,8 +147,9 @@ def _run_ingest(spark: SparkSession, root: str, initial: bool, commit_marks: boo
     return landing, result
 
 
-def ingest_incremental(spark: SparkSession, root: str) -> DataFrame:
-    landing, result = _run_ingest(spark, root, initial=False)
+def ingest_incremental(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The rows that this run lands. On a lasting folder ``work``, runs go on from each other's marks."""
+    landing, result = _run_ingest(spark, root, initial=False, landing=work and f"{work.rstrip('/')}/landing")
     return _landed_batch(spark, landing, result.batch_id)
 
 
@@ -178,9 +179,14 @@ def batch_counts(spark: SparkSession, root: str) -> DataFrame:
     return ingest.batch_counts(*tables)
 
 
-def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest pending pages, load all landed batches, rebuild the marts; the feature mart."""
-    work = new_run_dir(spark, "refresh")
+def daily_refresh(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Ingest pending pages, load all landed batches, rebuild the marts; the feature mart.
+
+    Batches, marks and marts lie in the folder ``work``. A run on the same folder goes on from there:
+    it lands what is new since, and its marts replace the old ones for readers. Without a folder, the
+    run starts over in one of its own.
+    """
+    work = work or new_run_dir(spark, "refresh")
     _, marts = _daily_refresh(
         spark,
         _pages(spark, root),
@@ -193,8 +199,9 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     return marts["fct_observation_features"]
 
 
-def rebuild_marts(spark: SparkSession, root: str) -> DataFrame:
-    marts = _rebuild_marts(spark, models_from_landing(spark, root), f"{new_run_dir(spark, 'marts')}/marts")
+def rebuild_marts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Row counts of the rebuilt marts, which replace those in the folder ``work`` if one is given."""
+    marts = _rebuild_marts(spark, models_from_landing(spark, root), f"{(work or new_run_dir(spark, 'marts')).rstrip('/')}/marts")
     return mart_row_counts(marts)
 
 

@@ -204,7 +204,7 @@ def taxon_share_by_user(spark: SparkSession, root: str) -> DataFrame:
 def approx_total_observations_by_user(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct observations per observer (relative error ``rsd``);
     its sketches merge map-side, so a heavy observer's ids are never gathered in one task."""
-    raw = models_from_landing(spark, root).raw_observations
+    raw = loads.load_raw_observations(scan_table(spark, root, "observations"), ["observation_id", "user_id"])
     return (
         raw.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
@@ -222,9 +222,8 @@ def observer_life_list(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_observer_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per observer and month, observations, distinct taxa and the research-grade share."""
-    raw = loads.load_raw_observations(
-        scan_table(spark, root, "observations"), ["observation_id", "user_id", "taxon_id", "observed_on", "raw_json"]
-    )
+    graded = scan_table(spark, root, "observations").withColumn("quality_grade", F.get_json_object("raw_json", "$.quality_grade"))
+    raw = loads.load_raw_observations(graded, ["observation_id", "user_id", "taxon_id", "observed_on", "quality_grade"])
     return activity.monthly_observer_activity(raw)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sightline.operators import loads, staging
 from sightline.operators.explore import users_named
 from sightline.operators.features import build_feature_mart
-from sightline.operators.joins import broadcast_if_small
+from sightline.session import materialize
 from sightline.sources.tables import scan_table
 
 
@@ -30,6 +30,7 @@ class Models:
     dim_users: DataFrame
     fct_observations: DataFrame
     taxon_groups: DataFrame | None = None
+    landed_observations: DataFrame | None = None
 
     def features(self, usernames: Sequence[str] | None = None, keep: Sequence[str] = (), exact_window: bool = False) -> DataFrame:
         """The feature mart, for all observers or only those with one of ``usernames``.
@@ -39,23 +40,29 @@ class Models:
         """
         stg = self.stg_observations
         if usernames is not None:
-            ids = broadcast_if_small(users_named(self.dim_users, usernames).select("user_id").distinct())
-            stg = stg.join(ids, "user_id", "left_semi")
+            # Observations can move between observers, so the latest arrival is chosen among all rows
+            # of every observation that was ever theirs, and no others.
+            ids = materialize(users_named(self.dim_users, usernames).select("user_id").distinct(), "chosen-users")
+            rows = self.landed_observations
+            theirs = materialize(rows.join(ids, "user_id", "left_semi").select("observation_id").distinct(), "chosen-observations")
+            stg = staged_observations(rows.join(theirs, "observation_id", "left_semi")).join(ids, "user_id", "left_semi")
         groups = self.taxon_groups if self.taxon_groups is not None else self.dim_taxa
         return build_feature_mart(stg, groups, keep=keep, exact_window=exact_window)
 
 
+def staged_observations(observations: DataFrame) -> DataFrame:
+    """Staged rows from landed ones. Only the columns that staging keeps are loaded, so the document
+    text is never read."""
+    columns = ["observation_id", "user_id", "taxon_id", "observed_on", "latitude", "longitude"]
+    return staging.stg_observations(loads.load_raw_observations(observations, columns))
+
+
 def build_models(observations: DataFrame, taxa: DataFrame, observers: DataFrame) -> Models:
     """Load the landed rows (latest arrival per key) and derive the staging models and marts."""
     raw_obs = loads.load_raw_observations(observations)
     raw_taxa = loads.load_raw_taxa(taxa)
     raw_users = loads.load_raw_users(observers)
-    # The staging path loads only the columns it keeps, so the document text is never read.
-    stg_obs = staging.stg_observations(
-        loads.load_raw_observations(
-            observations, ["observation_id", "user_id", "taxon_id", "observed_on", "latitude", "longitude"]
-        )
-    )
+    stg_obs = staged_observations(observations)
     groups = loads.last_per_key(
         taxa.select("taxon_id", "iconic_taxon_name", "batch_id", "line_no"), ["taxon_id"], loads.ARRIVAL_ORDER
     ).select(F.col("taxon_id").cast("bigint").alias("taxon_id"), "iconic_taxon_name")
@@ -72,6 +79,7 @@ def build_models(observations: DataFrame, taxa: DataFrame, observers: DataFrame)
         dim_users=staging.dim_users(stg_users),
         fct_observations=staging.fct_observations(stg_obs),
         taxon_groups=groups,
+        landed_observations=observations,
     )
 
 

@@ -1,6 +1,6 @@
 import pytest
 
-from sightline.functions import count_label, decimal_text_id, instant, percent_label
+from sightline.functions import count_label, decimal_text_id, instant, is_json_object, midnight, percent_label
 
 
 @pytest.mark.parametrize("value", [66.665, 0.125, 33.335, 12.5, 100.0, 0.005, 1 / 3 * 100])
@@ -33,3 +33,37 @@ def test_union_batches_keeps_repeats(spark):
     a = spark.createDataFrame([(1, "x")], "id bigint, v string")
     b = spark.createDataFrame([(1, "x", 2)], "id bigint, v string, line_no int")
     assert union_batches(a, b, a).count() == 3
+
+
+def _one(spark, expression, text):
+    return spark.createDataFrame([(text,)], "t string").select(expression("t").alias("v")).first().v
+
+
+@pytest.mark.parametrize("text, want", [("47219", 47219), ("47219.0", 47219), ("-3", -3), (None, None)])
+def test_ids_from_decimal_text(spark, text, want):
+    assert _one(spark, decimal_text_id, text) == want
+
+
+@pytest.mark.parametrize("text", ["47219.5", "1e3", "12a", ""])
+def test_other_text_is_no_id(spark, text):
+    with pytest.raises(Exception, match="not a whole id"):
+        _one(spark, decimal_text_id, text)
+
+
+@pytest.mark.parametrize("text", ["2023", "2023-05", "2023-05-01T10:30:00", "2023-02-30"])
+def test_partial_or_timed_dates_raise(spark, text):
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT|CANNOT_PARSE|DATETIME|parse"):
+        _one(spark, midnight, text)
+
+
+def test_short_offsets_are_instants(spark):
+    short = _one(spark, instant, "2024-01-01T12:00:00+12")
+    assert short is not None and short == _one(spark, instant, "2024-01-01T12:00:00+12:00")
+
+
+@pytest.mark.parametrize(
+    "text, want",
+    [('{"id": 1}', True), ('{}', True), ('{"id":1} trailing', False), ('{"id":1}{"id":2}', False), ("{'id':1}", False), ("[1]", False), ("1", False), ('{"id":', False)],
+)
+def test_only_whole_json_objects_count(spark, text, want):
+    assert _one(spark, is_json_object, text) is want

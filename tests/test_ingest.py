@@ -119,3 +119,12 @@ def test_full_reload_resets_marks_to_its_own_maximum(spark, scratch):
     assert [(m.username, m.last_created_at) for m in marks] == [("ada", dt.datetime(2023, 5, 3, 14, 0, 0))]
     # The reset outranks the older mark kept elsewhere: the next run lands nothing new.
     assert not ingest_plan.ingest_incremental(spark, pages, scratch, "20240101_000000_0003", marks=later).landed
+
+
+def test_runs_on_one_work_folder_go_on_from_each_other(spark, data_dir, scratch):
+    from sightline.plans import ingest_jobs
+
+    root, work = f"{data_dir}/sf0.001", f"{scratch}/work"
+    first = ingest_jobs.ingest_incremental(spark, root, work)
+    assert first.count() > 0
+    assert ingest_jobs.ingest_incremental(spark, root, work).count() == 0

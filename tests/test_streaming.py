@@ -118,3 +118,19 @@ def test_rebuilt_marts_add_versions_and_readers_take_the_newest(spark, scratch):
     second = materialize_table(spark.createDataFrame([(2,)], "n int"), f"{scratch}/mart")
     assert first.collect()[0].n == 1 and second.collect()[0].n == 2
     assert latest_table(spark, f"{scratch}/mart").collect()[0].n == 2
+
+
+def test_upsert_keeps_the_newest_fetch_whatever_comes_last(spark, scratch):
+    def page(day, name):
+        doc = json.loads(_doc(1, 1, "2024-01-01T10:00:00+00:00", 5))  # made-up document
+        doc["taxon"]["name"] = name
+        return ("u1", f"202401{day:02d}_060000", 1, f"2024-01-{day:02d}T06:00:00+00:00", [json.dumps(doc)])
+
+    loaded = spark.createDataFrame(
+        [(5, "loaded", "species", 1, "Aves")],
+        "taxon_id bigint, name string, rank string, iconic_taxon_id bigint, iconic_taxon_name string",
+    )
+    upsert = lambda: page_stream.upsert_taxa_stream(spark, loaded, f"{scratch}/in", f"{scratch}/t", f"{scratch}/ck", 1)
+    for day, name, want in ((3, "third", "third"), (2, "second", "third"), (4, "fourth", "fourth")):
+        _land(f"{scratch}/in", [page(day, name)])
+        assert [r.name for r in upsert().collect()] == [want]
