@@ -38,6 +38,15 @@ def chunked(texts: Sequence[str | None], limit: int = CHUNK_CHARS) -> Iterator[l
         yield chunk
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], limit: int = 4 * CHUNK_CHARS) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes, so that a task turns few texts into Python
+    objects at a time."""
+    for batch in batches:
+        rows = max(1, len(batch) * limit // max(1, batch.nbytes))
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def number_rows(frame: DataFrame, order: Iterable[Column], name: str) -> DataFrame:
     """Write ``frame`` in ``order`` and return it with positions from 0 in column ``name``.
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.common import free_name, grouped, runs_of, split_by_keys
+from sightline.llm.common import free_name, grouped, runs_of, small_batches, split_by_keys
 from sightline.llm.components import components
 from sightline.llm.shingles import mixed, shingle_sets
 from sightline.session import materialize
@@ -61,7 +61,7 @@ def sketch(docs: DataFrame, key: str, text: str, width: int, threshold: float, r
     starts = mixed(np.arange(1, runs + 1, dtype=np.uint64))
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             nodes, sketches, paths = [], [], []
             for values in shingle_sets(batch.column(2).to_pylist(), width):
                 if not len(values):

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.common import number_rows
+from sightline.llm.common import number_rows, small_batches
 from sightline.llm.tokens import text_tokenizer
 
 CAPACITY = 4096
@@ -112,7 +112,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_tokenizer(tokenizer).encode
-        for batch in batches:
+        for batch in small_batches(batches):
             owners, rows = [], []
             for k, value in enumerate(batch.column(1).to_pylist()):
                 ids = encode(value or "") + end

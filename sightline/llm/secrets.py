@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sightline.llm.common import small_batches
+
 KINDS = ("assign", "access", "hex", "literal")
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -115,7 +117,7 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [[{"kind": k, "start": a, "end": b} for a, b, k in find_secrets(t)] for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, spans)], [key, "found"])
 
@@ -137,7 +139,7 @@ def redact_secrets(docs: DataFrame, text: str = "text", length: str | None = "n_
     place = docs.columns.index(text)
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [t and redact(t, find_secrets(t)) for t in batch.column(place).to_pylist()]
             columns = [*batch.columns]
             columns[place] = pa.array(texts, batch.schema.field(place).type)
