@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from sightline.plans import ingest_jobs, landing_jobs
+from sightline.plans import ingest_jobs, landing_jobs, report_jobs, report_sql
 from sightline.plans import sql_equivalents as sql
 
 CASES = {
@@ -40,6 +40,13 @@ CASES = {
     "skipped_unlanded_documents": (ingest_jobs.skipped_unlanded_documents, sql.SKIPPED_UNLANDED_DOCUMENTS_SQL),
     "monthly_observer_activity": (landing_jobs.monthly_observer_activity, sql.MONTHLY_OBSERVER_ACTIVITY_SQL),
     "observer_streaks": (landing_jobs.observer_streaks, sql.OBSERVER_STREAKS_SQL),
+    "yearly_group_diversity": (report_jobs.yearly_group_diversity, report_sql.YEARLY_GROUP_DIVERSITY_SQL),
+    "identifier_agreement": (report_jobs.identifier_agreement, report_sql.IDENTIFIER_AGREEMENT_SQL),
+    "identification_changes": (report_jobs.identification_changes, report_sql.IDENTIFICATION_CHANGES_SQL),
+    "taxa_history": (report_jobs.taxa_history, report_sql.TAXA_HISTORY_SQL),
+    "place_checklists": (report_jobs.place_checklists, report_sql.PLACE_CHECKLISTS_SQL),
+    "map_tiles": (report_jobs.map_tiles, report_sql.MAP_TILES_SQL),
+    "occurrence_export": (report_jobs.occurrence_export, report_sql.OCCURRENCE_EXPORT_SQL),
 }
 ORDERED = {"explorer_slice"}
 
