@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -38,6 +40,18 @@ def chunked(texts: Sequence[str | None], limit: int = CHUNK_CHARS) -> Iterator[l
         yield chunk
 
 
+@functools.cache
+def _trim():
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark reuses its Python workers, and what one step has
+    freed would otherwise stay with the worker while the next step, or the JVM beside it, needs it."""
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int = 4 * CHUNK_CHARS) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes, so that a task turns few texts into Python
     objects at a time."""
@@ -45,6 +59,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = 4 * CHUNK_CHAR
         rows = max(1, len(batch) * limit // max(1, batch.nbytes))
         for first in range(0, len(batch), rows):
             yield batch.slice(first, rows)
+            release_memory()
 
 
 def number_rows(frame: DataFrame, order: Iterable[Column], name: str) -> DataFrame:
@@ -120,3 +135,5 @@ def runs_of(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[
         rest = table.slice(bounds[-1])
     if rest is not None:
         yield rest
+    del rest
+    release_memory()
