@@ -122,10 +122,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
                     rows.append((start // capacity, start, len(piece) // 4, zlib.crc32(piece), piece))
             columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
             if keep_ids:
-                columns.append(pa.array([np.frombuffer(r[4], "<u4").astype(np.int64) for r in rows], pa.list_(pa.int64())))
+                columns.append(pa.array([np.frombuffer(r[4], "<i4") for r in rows], pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners, pa.int32())), *columns], names)
 
-    schema = f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<long>" * keep_ids
+    schema = f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
     return docs.select(key, text).mapInArrow(cut, schema)
 
 
