@@ -30,7 +30,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # name = "literal", "name": 'literal', name := literal, name => other_name, export NAME=literal
 PAIR = re.compile(
     r"""(?P<name>[A-Za-z_$][\w$.-]{0,80})["'\]]{0,2}[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.){1,4096})"|'(?P<single>(?:[^'\\\n]|\\.){1,4096})'|(?P<bare>[^\s"',;(){}\[\]<>]{1,4096}))""",
+    r"""(?:"(?P<double>(?:[^"\\\n]++|\\.)++)"|'(?P<single>(?:[^'\\\n]++|\\.)++)'|(?P<bare>[^\s"',;(){}\[\]<>]++))""",
     re.ASCII,
 )
 NAME = re.compile(r"[A-Za-z_$][\w$.-]*", re.ASCII)
