@@ -2,7 +2,7 @@
 
 Fixed patterns find keys that give themselves away. Beyond them, a small lexer reads source and
 configuration syntax into pairs of a name and a literal. A name that is assigned another name takes its
-literal, so a constant is found where it was written. A literal is reported when the names it reaches
+literals, so a constant is found where it was written, before or after its use. A literal is reported when the names it reaches
 are sensitive enough for how random it looks.
 """
 
@@ -12,7 +12,7 @@ import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -60,25 +60,36 @@ def randomness(literal: str) -> float:
 
 
 def assigned_literals(text: str) -> list[tuple[int, int]]:
-    """Spans of the literals that reach a sensitive name in ``text``."""
-    literals: dict[str, tuple[int, int]] = {}
-    aliases: list[tuple[str, str]] = []
-    found = set()
+    """Spans of the literals that reach a sensitive name in ``text``, in whatever order the names between
+    them are assigned. A name that is assigned several times stands for all of its literals."""
+    values: dict[str, list[tuple[int, int, bool]]] = {}
     for m in PAIR.finditer(text):
-        kind = m.lastgroup
-        name, value = m["name"], m[kind]
-        if kind == "bare" and value in literals:
-            aliases.append((name, value))
-            literals[name] = literals[value]
-        else:
-            literals[name] = m.span(kind)
-        start, end = literals[name]
-        score = name_score(name)
-        if score and score + randomness(text[start:end]) >= LEAST_SCORE and not _plain_word(text[start:end]):
+        values.setdefault(m["name"], []).append((*m.span(m.lastgroup), m.lastgroup != "bare"))
+    scores = {name: score for name in values if (score := name_score(name))}
+    found = set()
+    # The most sensitive names go first, so each literal meets the one that counts.
+    for name, start, end, _ in _reached(text, values, sorted(scores, key=scores.get, reverse=True)):
+        if scores[name] + randomness(text[start:end]) >= LEAST_SCORE and not _plain_word(text[start:end]):
             found.add((start, end))
     return sorted(found)
 
 
+def _reached(text: str, values: dict[str, list[tuple[int, int, bool]]], names: Iterable[str]) -> Iterator[tuple[str, int, int, bool]]:
+    """Each literal that ``names`` reach, once: the first name that does, its span, and if it is quoted."""
+    seen = set()
+    for first in names:
+        ahead = [first]
+        while ahead:
+            if (name := ahead.pop()) in seen:
+                continue
+            seen.add(name)
+            for start, end, quoted in values[name]:
+                if not quoted and text[start:end] in values:
+                    ahead.append(text[start:end])
+                else:
+                    yield first, start, end, quoted
+
+
 def _plain_word(literal: str) -> bool:
     """Letters of one case, with at most a capital first, and marks around them: prose, not a key."""
     word = literal.strip("._-!?:/*#&%$+=|")
