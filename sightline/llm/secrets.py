@@ -3,7 +3,8 @@
 Fixed patterns find keys that give themselves away. Beyond them, a small lexer reads source and
 configuration syntax into pairs of a name and a literal. A name that is assigned another name takes its
 literals, so a constant is found where it was written, before or after its use. A literal is reported when the names it reaches
-are sensitive enough for how random it looks.
+are sensitive enough for how random it looks; what is called a password is one however it looks. Private
+keys in text form are found by their first line.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,12 +21,20 @@ from pyspark.sql import functions as F
 
 from sightline.llm.common import small_batches
 
-KINDS = ("assign", "access", "hex", "literal")
+FIXED_KINDS = ("assign", "access", "hex")
+KINDS = (*FIXED_KINDS, "literal", "block")
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ASSIGN_HINTS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+# A private key up to its end line, or as far as its lines go if that is missing. Line ends may be escaped.
+KEY_BLOCK = re.compile(
+    r"""-----BEGIN\ (?P<of>[A-Z0-9 ]{0,40}PRIVATE\ KEY(?:\ BLOCK)?)-----
+    (?: (?:[^-]++|-(?!----))*+ -----END\ (?P=of)-----
+    | (?: (?:\s|\\[nr])++ (?: (?:Proc-Type|DEK-Info|Version|Comment):[^\n\\]*+ | [A-Za-z0-9+/=]{16,}+ | [A-Za-z0-9+/=]++(?=["'`]|\Z) ) )++ )""",
+    re.VERBOSE,
+)
 
 # name = "literal", "name": 'literal', name := literal, name => other_name, export NAME=literal
 PAIR = re.compile(
@@ -34,7 +43,7 @@ PAIR = re.compile(
     re.ASCII,
 )
 NAME = re.compile(r"[A-Za-z_$][\w$.-]*", re.ASCII)
-PLACEHOLDER = re.compile(r"^(?:[$%<{].*|x{3,}|\*{3,}|\.{3,}|changeme|example|none|null|true|false|todo)$", re.IGNORECASE)
+PLACEHOLDER = re.compile(r"^(?:(?:\$[a-z_({]|%[a-z_(]|[<{]).*|x{3,}|\*{3,}|\.{3,}|changeme|example|none|null|true|false|todo)$", re.IGNORECASE)
 
 # How strongly a part of a name says that its value is secret.
 SENSITIVE = {
@@ -43,12 +52,17 @@ SENSITIVE = {
     "auth": 1.5, "bearer": 2, "private": 1, "access": 1, "api": 1.5, "key": 1.5, "salt": 1.5, "session": 1, "signature": 1.5,
 }
 LEAST_SCORE = 6.0
+# Parts of names whose quoted values are secret however they look.
+STRONG = {"password", "passwd", "pwd", "passphrase", "secret"}
+
+
+def name_parts(name: str) -> list[str]:
+    return [p.lower() for p in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)]
 
 
 def name_score(name: str) -> float:
     """The sensitivity of a name's parts: ``db_password``, ``dbPassword`` and ``db.password`` agree."""
-    parts = re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)
-    return sum(SENSITIVE.get(p.lower(), 0) for p in parts)
+    return sum(SENSITIVE.get(p, 0) for p in name_parts(name))
 
 
 def randomness(literal: str) -> float:
@@ -59,9 +73,10 @@ def randomness(literal: str) -> float:
     return -sum(n / total * math.log2(n / total) for n in Counter(literal).values())
 
 
-def assigned_literals(text: str) -> list[tuple[int, int]]:
+def assigned_literals(text: str, known: Container[tuple[int, int]] = ()) -> list[tuple[int, int]]:
     """Spans of the literals that reach a sensitive name in ``text``, in whatever order the names between
-    them are assigned. A name that is assigned several times stands for all of its literals."""
+    them are assigned. A name that is assigned several times stands for all of its literals. Passwords and
+    the like need not look random, unless their spans are ``known`` already."""
     values: dict[str, list[tuple[int, int, bool]]] = {}
     for m in PAIR.finditer(text):
         values.setdefault(m["name"], []).append((*m.span(m.lastgroup), m.lastgroup != "bare"))
@@ -71,6 +86,9 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
     for name, start, end, _ in _reached(text, values, sorted(scores, key=scores.get, reverse=True)):
         if scores[name] + randomness(text[start:end]) >= LEAST_SCORE and not _plain_word(text[start:end]):
             found.add((start, end))
+    for _, start, end, quoted in _reached(text, values, [name for name in scores if not STRONG.isdisjoint(name_parts(name))]):
+        if quoted and (start, end) not in known and not PLACEHOLDER.match(text[start:end]):
+            found.add((start, end))
     return sorted(found)
 
 
@@ -103,10 +121,15 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     if "AKIA" in text:
         found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
     lowered = text.lower()  # only to skip the slower patterns where they can't match
+    if "PRIVATE KEY" in text:
+        found += [(m.start(), m.end(), "block") for m in KEY_BLOCK.finditer(text)]
+    known = set()
     if any(hint in lowered for hint in ASSIGN_HINTS):
-        found += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
+        assigned = [m for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
+        found += [(m.start(), m.end(), "assign") for m in assigned]
+        known = {m.span(2) for m in assigned}
     if ("=" in text or ":" in text) and any(part in lowered for part in SENSITIVE):
-        found += [(a, b, "literal") for a, b in assigned_literals(text)]
+        found += [(a, b, "literal") for a, b in assigned_literals(text, known)]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
@@ -140,7 +163,7 @@ def span_digest(docs: DataFrame) -> DataFrame:
     found = scan_secrets(docs)
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    fixed = F.filter("found", lambda s: s["kind"] != "literal")
+    fixed = F.filter("found", lambda s: s["kind"].isin(*FIXED_KINDS))
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
 
 
