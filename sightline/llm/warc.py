@@ -9,11 +9,14 @@ will do. A file holds at most ``FILE_RECORDS`` records, since a file is read in
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 import re
-import zlib
 from base64 import b32encode
 from collections.abc import Iterator
+from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,9 +26,12 @@ from sightline.llm.common import split_by_keys
 from sightline.session import materialize
 
 FILE_RECORDS = 12_000
+BATCH_RECORDS = 1_000
 END = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HEAD = re.compile(rb"WARC/1\.[01]\r\n(.*?)\r\n\r\n", re.DOTALL)
+VERSION = re.compile(rb"WARC/1\.[01]\r?\n")
+LENGTH = re.compile(rb"^Content-Length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
+CODED = re.compile(rb"^Transfer-Encoding:", re.IGNORECASE | re.MULTILINE)
 FIELDS = {
     "record_id": "WARC-Record-ID", "type": "WARC-Type", "concurrent_to": "WARC-Concurrent-To", "uri": "WARC-Target-URI",
     "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest",
@@ -75,39 +81,55 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     writer.option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
-def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields and block of every record in an archive, by the lengths that records state."""
-    at = 0
-    while found := HEAD.match(data, at):
-        fields = dict(line.split(": ", 1) for line in found[1].decode("utf-8", "replace").split(END))
-        end = found.end() + int(fields["Content-Length"])
-        yield fields, data[found.end() : end]
-        at = end + 4
-    if data[at:].strip():
-        raise ValueError(f"no record at byte {at}")
+    while line := archive.readline():
+        if line in (b"\r\n", b"\n"):  # between records
+            continue
+        if not VERSION.fullmatch(line):
+            raise ValueError(f"no record where one should begin: {line[:80]!r}")
+        fields = {}
+        while (line := archive.readline()).strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            fields[name] = value.strip()
+        block = archive.read(size := int(fields["Content-Length"]))
+        if len(block) < size:
+            raise ValueError(f"cut record: {fields.get('WARC-Record-ID')}")
+        yield fields, block
+
+
+def payload_size(fields: dict[str, str], block: bytes) -> int | None:
+    """The payload's size that a capture's HTTP headers state, if any. A whole response must agree with
+    it and with its digest; payloads in transfer coding are taken as they are."""
+    headers, _, payload = block.partition(b"\r\n\r\n")
+    stated = LENGTH.search(headers)
+    size = int(stated[1]) if stated else None
+    if fields["WARC-Type"] == "response" and "WARC-Truncated" not in fields and not CODED.search(headers):
+        digest = "sha1:" + b32encode(hashlib.sha1(payload).digest()).decode()
+        told = fields.get("WARC-Payload-Digest", "")
+        if size not in (None, len(payload)) or told.startswith("sha1:") and told != digest:
+            raise ValueError(f"damaged payload: {fields['WARC-Record-ID']}")
+    return size
 
 
 def read_records(spark: SparkSession, path: str, keep_blocks: bool = True) -> DataFrame:
     """Every record in the archives under ``path``: its fields, and the ``payload_bytes`` that its HTTP
     headers state. A response's payload must agree with its length and digest. ``block`` holds the
-    record's content if it is kept."""
+    record's content if it is kept. Archives may be compressed as a whole or record by record."""
     names = [*FIELDS, "payload_bytes", *["block"] * keep_blocks]
+    kinds = [*[pa.string()] * len(FIELDS), pa.int64(), pa.binary()]
+
+    def rows_of(file: bytes) -> Iterator[list]:
+        with gzip.open(io.BytesIO(file)) as archive:
+            for fields, block in parse_records(archive):
+                size = payload_size(fields, block) if fields["WARC-Type"] in ("response", "revisit") else None
+                yield [*(fields.get(f) for f in FIELDS.values()), size, *[block] * keep_blocks]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.column(0):
-                rows = []
-                for fields, block in parse_records(zlib.decompress(file.as_py(), 47)):
-                    size = None
-                    if fields["WARC-Type"] in ("response", "revisit"):
-                        headers, _, payload = block.partition(b"\r\n\r\n")
-                        size = int(re.search(rb"Content-Length: (\d+)", headers)[1])
-                        digest = "sha1:" + b32encode(hashlib.sha1(payload).digest()).decode()
-                        if fields["WARC-Type"] == "response" and (len(payload), digest) != (size, fields["WARC-Payload-Digest"]):
-                            raise ValueError(f"damaged payload: {fields['WARC-Record-ID']}")
-                    rows.append([*(fields.get(f) for f in FIELDS.values()), size, *[block] * keep_blocks])
-                kinds = [*[pa.string()] * len(FIELDS), pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kinds[i]) for i in range(len(names))], names)
+                for rows in batched(rows_of(file.as_py()), BATCH_RECORDS):
+                    yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kinds[i]) for i in range(len(names))], names)
 
     schema = ", ".join(f"{n} string" for n in FIELDS) + ", payload_bytes long" + ", block binary" * keep_blocks
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content").mapInArrow(parse, schema)
