@@ -55,27 +55,29 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     """Write a request, a response and a metadata record for each page to gzipped archives in ``path``.
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the largest key is a
-    response and the others are revisits of it. A null payload is empty. A page without a key is named
-    by its payload's digest.
+    response and the others are revisits of it. A null payload is empty. Every row has records of its own,
+    named by its key, or its payload's digest if that is null, and a number that no other row has.
     """
-    own, body, digest, response = "key", "body", "digest", "response"
+    own, body, digest, response, row = "key", "body", "digest", "response", "row"
     rows = pages.select(F.col(key).alias(own), F.regexp_replace(url, r"[\r\n]", "").alias("uri"), F.coalesce(html, F.lit("")).alias(body))
-    rows = rows.withColumn(digest, base32_sha1(F.col(body).cast("binary")))
-    shared = rows.where(F.octet_length(body) >= least_bytes).groupBy(digest).agg(F.max(own).alias(response), F.count("*").alias("n")).where("n > 1").drop("n")
+    # The numbers are written, as they could differ when they are worked out again.
+    rows = materialize(rows.withColumn(digest, base32_sha1(F.col(body).cast("binary"))).withColumn(row, F.monotonically_increasing_id()), "numbered-pages")
+    largest = F.max(F.when(F.col(own).isNotNull(), F.struct(own, row))).alias(response)
+    shared = rows.where(F.octet_length(body) >= least_bytes).groupBy(digest).agg(largest, F.count("*").alias("n")).where("n > 1").drop("n")
     shared = materialize(shared, "payloads")
     maybe, alone = split_by_keys(rows, digest, shared.select(digest))
-    rows = maybe.join(shared, digest, "left").unionByName(alone.withColumn(response, F.lit(None).cast(pages.schema[key].dataType)))
+    rows = maybe.join(shared, digest, "left").unionByName(alone.withColumn(response, F.lit(None).cast(shared.schema[response].dataType)))
 
-    urn = lambda name, part: F.concat(F.lit("<urn:page:"), name.cast("string"), F.lit(f":{part}>"))
+    urn = lambda name, number, part: F.concat(F.lit("<urn:page:"), name.cast("string"), F.lit(":"), number.cast("string"), F.lit(f":{part}>"))
     name = F.coalesce(F.col(own).cast("string"), F.concat(F.lit("none-"), digest))
-    main, revisit = urn(name, "response"), F.col(response).isNotNull() & ~F.col(own).eqNullSafe(F.col(response))
+    main, revisit = urn(name, F.col(row), "response"), F.col(response).isNotNull() & ~F.col(own).eqNullSafe(F.col(response)[own])
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "), F.octet_length(body).cast("string"), F.lit(END + END))
     hashed = F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col(digest))
-    refers = F.concat(F.lit("WARC-Refers-To: "), urn(F.col(response), "response"))
+    refers = F.concat(F.lit("WARC-Refers-To: "), urn(F.col(response)[own], F.col(response)[row], "response"))
     concurrent = F.concat(F.lit("WARC-Concurrent-To: "), main)
     fetched = F.when(revisit, record("revisit", main, F.col("uri"), http, hashed, refers, F.lit(f"WARC-Profile: {PROFILE}")))
-    request = record("request", urn(name, "request"), F.col("uri"), F.concat(F.lit("GET "), F.coalesce("uri", F.lit("/")), F.lit(f" HTTP/1.1{END}{END}")), concurrent)
-    metadata = record("metadata", urn(name, "metadata"), F.col("uri"), F.concat(F.lit("characters: "), F.length(body).cast("string"), F.lit(END)), concurrent)
+    request = record("request", urn(name, F.col(row), "request"), F.col("uri"), F.concat(F.lit("GET "), F.coalesce("uri", F.lit("/")), F.lit(f" HTTP/1.1{END}{END}")), concurrent)
+    metadata = record("metadata", urn(name, F.col(row), "metadata"), F.col("uri"), F.concat(F.lit("characters: "), F.length(body).cast("string"), F.lit(END)), concurrent)
     records = F.array(request, fetched.otherwise(record("response", main, F.col("uri"), F.concat(http, body), hashed)), metadata)
     writer = rows.select(F.explode(records).alias("value")).write.option("lineSep", END + END).option("compression", "gzip")
     writer.option("maxRecordsPerFile", FILE_RECORDS).text(path)
