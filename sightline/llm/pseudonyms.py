@@ -8,6 +8,8 @@ different ones stay different. Everything is made of built-in column functions.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "address": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])",
     "date": r"(?<![0-9-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])",
-    "day_first": r"(?<![0-9/])[0-9]{2}/[0-9]{2}/(?:19|20)[0-9]{2}(?![0-9/])",
+    "slashes": r"(?<![0-9/])[0-9]{2}/[0-9]{2}/(?:19|20)[0-9]{2}(?![0-9/])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,5}(?![0-9A-Za-z])",
@@ -82,16 +84,18 @@ def new_address(value: Column, secret: str) -> Column:
     return F.transform(F.array(pair), show)[0]
 
 
-def new_date(value: Column, form: str, secret: str) -> Column:
+def new_date(value: Column, form: str, secret: str, after: int = 0) -> Column:
     """A day from 1900 to 2099. Leap days, 49 in that time, are permuted among themselves, and other
-    days as a year and one of 365 days."""
+    days as a year and one of 365 days, or of those after day ``after`` (up to 27) of their months."""
     day = F.try_to_date(value, form)
     leap = F.date_format(day, "MM-dd") == "02-29"
     in_year = F.datediff(F.to_date(F.concat(F.lit("2001-"), F.date_format(day, "MM-dd"))), F.lit("2001-01-01").cast("date"))
     index = ((F.year(day) - 1904) / 4).cast("int")
-    common = permuted(F.year(day) - 1900, in_year, F.lit(200), F.lit(365), secret)
+    common = permuted(F.year(day) - 1900, in_year - after * F.month(day), F.lit(200), F.lit(365 - 12 * after), secret)
     rare = permuted((index / 7).cast("int"), index % 7, F.lit(7), F.lit(7), secret)
-    month_day = lambda p: F.date_format(F.date_add(F.lit("2001-01-01").cast("date"), p["r"].cast("int")), "MM-dd")
+    begins = [(date(2001, m, 1) - date(2001, 1, 1)).days - after * (m - 1) for m in range(1, 13)]  # of months, without the days left out
+    left_out = lambda r: after * sum((r >= b).cast("int") for b in begins) if after else F.lit(0)
+    month_day = lambda p: F.date_format(F.date_add(F.lit("2001-01-01").cast("date"), (p["r"] + left_out(p["r"])).cast("int")), "MM-dd")
     usual = F.transform(F.array(common), lambda p: F.concat_ws("-", (p["l"] + 1900).cast("string"), month_day(p)))[0]
     leaps = F.transform(F.array(rare), lambda p: F.concat((1904 + 4 * (7 * p["l"] + p["r"])).cast("string"), F.lit("-02-29")))[0]
     return F.date_format(F.when(leap, leaps).otherwise(usual).cast("date"), form)
@@ -113,7 +117,7 @@ def kind_of(value: Column) -> Column:
         F.when(value.contains("@"), "email")
         .when(whole("address"), F.when(octets, "address"))
         .when(whole("date"), F.when(F.try_to_date(value, "yyyy-MM-dd").isNotNull(), "date"))
-        .when(whole("day_first"), F.when(F.try_to_date(value, "dd/MM/yyyy").isNotNull(), "day_first"))
+        .when(whole("slashes"), F.when(F.try_to_date(value, "dd/MM/yyyy").isNotNull(), "day_first").when(F.try_to_date(value, "MM/dd/yyyy").isNotNull(), "month_first"))
         .when(whole("social"), "social")
         .when(whole("card") & F.call_function("luhn_check", digits), "card")
         .when(whole("phone"), "phone")
@@ -126,6 +130,8 @@ def pseudonym(value: Column, kind: Column, secret: str) -> Column:
         .when(kind == "address", new_address(value, secret))
         .when(kind == "date", new_date(value, "yyyy-MM-dd", secret))
         .when(kind == "day_first", new_date(value, "dd/MM/yyyy", secret))
+        # Their days stay above 12, so that none becomes a date that reads day first.
+        .when(kind == "month_first", new_date(value, "MM/dd/yyyy", secret, after=12))
         .when(kind == "social", new_number(value, secret, F.lit(0)))
         .when(kind == "card", new_card(value, secret))
         .when(kind == "phone", new_number(value, secret, F.greatest(F.length(F.regexp_replace(value, "[^0-9]", "")) - 10, F.lit(0))))
