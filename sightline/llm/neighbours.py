@@ -11,7 +11,8 @@ true neighbours, so that the target recall is met.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ CURVES = 4
 DIMENSIONS = 6
 BITS = 8
 BLOCK_ROWS = 16384
+SLICE_QUERIES = 4096
 SAMPLE_VECTORS = 4096
 SAMPLE_QUERIES = 128
 
@@ -104,10 +106,20 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
 
 
-def found(rows: list[tuple[int, int, float]]) -> pa.RecordBatch:
+def found(rows: Sequence[tuple[int, int, float]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
 
 
+def query_slices(queries: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slices of the queries along each curve, from the number of ``queries`` (curves, blocks) that lie in
+    each block: the slice of each block's queries, and the first and last slice that meet the block.
+
+    Queries of one block stay together, so a slice has at most ``SLICE_QUERIES`` and a block's rows."""
+    own = (queries.cumsum(1) - queries) // SLICE_QUERIES
+    at = np.arange(queries.shape[1])
+    return own, own[:, np.maximum(at - reach, 0)], own[:, np.minimum(at + reach, len(at) - 1)]
+
+
 def nearest(pairs: DataFrame, count: int) -> DataFrame:
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return pairs.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
@@ -154,13 +166,20 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, key: str = "vec_id", v
     reach = _reach(ordered, candidates, packed.where(F.col("query") & chosen(2, SAMPLE_QUERIES * total / max(1, packed.where("query").count()))), count, recall, blocks)
 
     around = F.explode(F.sequence(F.greatest(F.col("block") - reach, F.lit(0)), F.least(F.col("block") + reach, F.lit(blocks - 1)))).alias("block")
-    asked = ordered.where("query").select("curve", around, "vec_id", "vector", "query")
-    met = grouped(ordered.where("not query").select("curve", "block", "vec_id", "vector", "query").union(asked), ["curve", "block"])
+    # However many queries reach a block, a task compares it with one slice of them at a time.
+    queries = np.zeros((CURVES, blocks), np.int64)
+    for r in ordered.where("query").groupBy("curve", "block").count().collect():
+        queries[r["curve"], r["block"]] = r["count"]
+    slices = [(*map(int, at), *(int(s[at]) for s in query_slices(queries, reach))) for at in np.ndindex(queries.shape)]
+    sliced = ordered.join(F.broadcast(rows.sparkSession.createDataFrame(slices, "curve int, block int, own int, first int, last int")), ["curve", "block"])
+    asked = sliced.where("query").select("curve", around, F.col("own").alias("slice"), "vec_id", "vector", "query")
+    offered = sliced.where("not query").select("curve", "block", F.explode(F.sequence("first", "last")).alias("slice"), "vec_id", "vector", "query")
+    met = grouped(offered.union(asked), ["curve", "block", "slice"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in runs_of(batches, ["curve", "block"]):
+        for block in runs_of(batches, ["curve", "block", "slice"]):
             asks, ids, vectors = np.array(block.column("query")), block.column("vec_id").to_numpy(), matrix(block.column("vector"))
-            yield found(list(best_products(vectors[asks], ids[asks], vectors[~asks], ids[~asks], count)))
+            yield from map(found, batched(best_products(vectors[asks], ids[asks], vectors[~asks], ids[~asks], count), 256 * count))
 
     return nearest(met.mapInArrow(compare, pairs).groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), count)
 
