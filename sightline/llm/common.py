@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.session import materialize
@@ -110,6 +110,26 @@ def split_by_keys(frame: DataFrame, key: str, keys: DataFrame, slots: int = 1 <<
     return joined.where(marked).drop(marks, bits), joined.where(~marked).drop(marks, bits)
 
 
+def join_spread(frame: DataFrame, table: DataFrame, key: str, counts: DataFrame, rows: int) -> DataFrame:
+    """``frame`` joined with ``table``, which has a row for every key, without a task for one hot key.
+
+    ``counts`` holds each key's number of rows in ``frame`` (``key``, ``count``), and ``rows`` is their
+    sum. Fewer than a thousand keys can hold over a thousandth of the rows: these are looked up in a
+    broadcast table, and only the rows of the other keys move.
+    """
+    hot = F.broadcast(table.join(counts.where(F.col("count") > rows // 1000 + 1).select(key), key, "left_semi"))
+    often = frame.join(hot, key)
+    return often.unionByName(frame.join(hot.select(key), key, "left_anti").join(table, key))
+
+
+def best_rows(frame: DataFrame, group: str, order: Sequence[Column], limit: int, shares: int = 64) -> DataFrame:
+    """The first ``limit`` rows of each group in ``order``, with their ``rank`` from 1. Groups are thinned
+    out in ``shares`` parts before what is left of a group meets in one task."""
+    share = F.pmod(F.xxhash64(*frame.columns), F.lit(shares))
+    first = lambda rows, *keys: rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= limit)
+    return first(first(frame, group, share), group)
+
+
 def grouped(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``frame`` dealt out and sorted so that the rows of each key lie together, for ``runs_of``."""
     return frame.repartition(*keys).sortWithinPartitions(*keys)

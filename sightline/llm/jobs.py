@@ -8,7 +8,7 @@ from secrets import token_hex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm import jaccard_join, language, mixing, neighbours, packing, pseudonyms, quality, secrets, warc
+from sightline.llm import collocations, jaccard_join, language, mixing, neighbours, packing, pseudonyms, quality, ranked_search, secrets, simhash, warc
 from sightline.session import new_run_dir
 from sightline.sources.tables import scan_table
 
@@ -69,3 +69,18 @@ def pseudonymous_documents(spark: SparkSession, root: str, secret: str | None =
     the environment variable PSEUDONYM_KEY unless given, and is otherwise new in every run."""
     secret = secret or os.environ.get("PSEUDONYM_KEY") or token_hex()
     return pseudonyms.pseudonymise(scan_table(spark, root, "documents").select("doc_id", "text"), secret)
+
+
+def word_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's phrases of two to four words that belong together most."""
+    return collocations.collocations(scan_table(spark, root, "documents"))
+
+
+def simhash_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's fingerprint, and the smallest document that it is linked to."""
+    return simhash.simhash_components(scan_table(spark, root, "documents"))
+
+
+def benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents closest to each benchmark item."""
+    return ranked_search.ranked_search(scan_table(spark, root, "documents"), scan_table(spark, root, "benchmark"))
