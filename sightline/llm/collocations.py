@@ -10,22 +10,22 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from sightline.llm.automata import NAMES, SCHEMA, CountAutomaton, summed, united
 from sightline.llm.common import best_rows, grouped, join_spread, release_memory, small_batches
-from sightline.llm.shingles import mixed
+from sightline.llm.shingles import BASE, mixed, powers
 from sightline.session import materialize
 
 UNKNOWN = "und"
-# Words that a task counts at once, words behind each range of beginnings, and the most ranges.
-WORDS_AT_ONCE = 1 << 21
+# Bytes of text that a task counts at once, words behind each range of beginnings, and the most ranges.
+BYTES_AT_ONCE = 1 << 24
 RANGE_WORDS = 1 << 21
 MOST_RANGES = 4096
 SLOTS = 27  # the bitmap has two to the power of this many bits, 16 MB
@@ -33,40 +33,52 @@ SAMPLED_TEXTS = 4000
 
 # A to Z in small letters, and a line end for every character that ends a piece.
 TABLE = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256)).lower()
-END = b"."
 
 Bound = tuple[str, bytes, bytes]
 
 
-def piece_words(text: bytes, limit: int = 1 << 22) -> Iterator[list[bytes]]:
-    """The text's words in order, with ``END`` after every piece, for about ``limit`` bytes at a time."""
+def whole_pieces(text: bytes, limit: int) -> Iterator[bytes]:
+    """The text with A to Z in small letters and a line end after each piece, cut behind pieces into parts
+    of about ``limit`` bytes."""
     text = text.translate(TABLE)
     first = 0
     while first < len(text):
         last = text.find(b"\n", first + limit) + 1 or len(text)
-        yield text[first:last].replace(b"\n", b" . ").split() + [END]
+        yield text[first:last]
         first = last
 
 
-class Numbers(dict):
-    """Numbers words in the order in which they appear."""
+def numbered_words(text: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words in order, and for each word of the text its number and the piece that it is in."""
+    raw = np.frombuffer(text, np.uint8)
+    inside = (raw != 32) & (raw != 9) & (raw != 10)
+    first = np.flatnonzero(inside & np.concatenate(([True], ~inside[:-1])))
+    piece = np.cumsum(raw == 10, dtype=np.int32)[first]
+    letters = raw[inside]
+    bounds = np.append(np.cumsum(inside, dtype=np.int32)[first] - 1, len(letters)).astype(np.int32)
+    coded = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(bounds), pa.py_buffer(letters)]).dictionary_encode()
+    order = pc.sort_indices(coded.dictionary)
+    rank = np.empty(len(order), np.int64)
+    rank[order.to_numpy()] = np.arange(len(order))
+    return coded.dictionary.take(order), rank[coded.indices.to_numpy()], piece
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = len(self)
-        return self[word]
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    sizes = pc.binary_length(words).to_numpy().astype(np.int64)
+    letters = np.frombuffer(b"".join(words.to_pylist()), np.uint8).astype(np.uint64)
+    first = np.cumsum(sizes) - sizes
+    place = np.arange(len(letters)) - np.repeat(first, sizes)
+    return mixed(np.add.reduceat((letters + np.uint64(1)) * powers(BASE, int(sizes.max(initial=0)) + 1)[place], first))
 
 
-def phrase_hashes(lang: str, hashes: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
-    code = np.full(len(columns[0]), xxh64_intdigest(lang), np.uint64)
+def phrase_slots(lang: str, hashes: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
+    """The bitmap's slots for phrases, from their words' hashes."""
+    code = np.full(len(columns[0]), crc32(lang.encode()), np.uint64)
     for column in columns:
-        code = mixed(code * np.uint64(0x9E3779B97F4A7C15) + hashes[column])
+        code = mixed(code * np.uint64(BASE) + hashes[column])
     return code >> np.uint64(64 - SLOTS)
 
 
-def word_hashes(words: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxh64_intdigest, words.to_pylist()), np.uint64, len(words))
-
-
 def range_bounds(docs: DataFrame) -> list[Bound]:
     """Language and first two words at which ranges of phrases begin, from a sample of texts. They spread
     the work and don't change what is counted."""
@@ -91,20 +103,14 @@ def count_phrases(docs: DataFrame, width: int, bounds: list[Bound], frequent: np
     """United automata of all phrases of ``width`` words that occur ``minimum`` times, by ``range`` and
     ``lang``, with the ``total`` of all counts. ``frequent`` marks the slots of shorter phrases."""
 
-    def automata(lang: str, numbers: Numbers, held: list[np.ndarray]) -> Iterator[tuple]:
-        words = pa.array(numbers, pa.binary())
-        order = pc.sort_indices(words)
-        rank = np.empty(len(words), np.int64)
-        rank[order.to_numpy()] = np.arange(len(words))
-        rank[numbers[END]] = -1
-        words = words.take(order)
-        text = rank[np.concatenate(held)]
+    def automata(lang: str, held: list[bytes]) -> Iterator[tuple]:
+        words, text, piece = numbered_words(b"\n".join(held))
         last = max(0, len(text) - width + 1)
-        at = np.flatnonzero(np.logical_and.reduce([text[i : last + i] >= 0 for i in range(width)]))
+        at = np.flatnonzero(piece[:last] == piece[width - 1 :])
         if frequent is not None:
             hashes = word_hashes(words)
             for shift in (0, 1):
-                slot = phrase_hashes(lang, hashes, [text[at + shift + i] for i in range(width - 1)])
+                slot = phrase_slots(lang, hashes, [text[at + shift + i] for i in range(width - 1)])
                 at = at[frequent[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1]
         columns, counts = summed([text[at + i] for i in range(width)], np.ones(len(at), np.int64))
         # Bounds are turned into places among this task's sorted phrases.
@@ -123,21 +129,20 @@ def count_phrases(docs: DataFrame, width: int, bounds: list[Bound], frequent: np
                 yield first + i, lang, CountAutomaton.build(words, [c[low:high] for c in columns], counts[low:high])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, tuple[Numbers, list[np.ndarray]]] = {}
+        held: dict[str, list[bytes]] = {}
         size = 0
         for batch in small_batches(batches):
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
-                numbers, texts = held.setdefault(lang, (Numbers({END: 0}), []))
-                for words in piece_words(text.as_py() or b""):
-                    texts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-                    size += len(words)
-            if size >= WORDS_AT_ONCE:
-                for name, (numbers, texts) in held.items():
-                    yield from map(_batch, automata(name, numbers, texts) if texts else [])
-                held, size = {}, 0
-                release_memory()
-        for name, (numbers, texts) in held.items():
-            yield from map(_batch, automata(name, numbers, texts) if texts else [])
+                for part in whole_pieces(text.as_py() or b"", BYTES_AT_ONCE // 4):
+                    held.setdefault(lang, []).append(part)
+                    size += len(part)
+                    if size >= BYTES_AT_ONCE:
+                        for name, parts in held.items():
+                            yield from map(_batch, automata(name, parts))
+                        held, size = {}, 0
+                        release_memory()
+        for name, parts in held.items():
+            yield from map(_batch, automata(name, parts))
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, parts, known, fresh = None, [], 0, 0
@@ -157,7 +162,7 @@ def count_phrases(docs: DataFrame, width: int, bounds: list[Bound], frequent: np
                     key, parts, known, fresh = own, [], 0, 0
                 parts.append(CountAutomaton.of_row(batch, i))
                 fresh += len(parts[-1].targets[-1])
-                if fresh > max(WORDS_AT_ONCE, known) and len(parts) > 1:
+                if fresh > max(RANGE_WORDS, known) and len(parts) > 1:
                     parts = [CountAutomaton.build(*united(parts))]
                     known, fresh = len(parts[0].targets[-1]), 0
         if parts:
@@ -182,7 +187,7 @@ def spelled_phrases(automata: DataFrame, minimum: int) -> DataFrame:
             for i in range(len(batch)):
                 automaton, lang = CountAutomaton.of_row(batch, i), batch.column("lang")[i].as_py()
                 columns, counts = automaton.phrases()
-                slots = phrase_hashes(lang, word_hashes(automaton.words), columns).astype(np.int64)
+                slots = phrase_slots(lang, word_hashes(automaton.words), columns).astype(np.int64)
                 words = [automaton.words.take(pa.array(c)) for c in columns]
                 phrase = pc.binary_join_element_wise(*words, b" ") if len(words) > 1 else words[0]
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts)), phrase.cast(pa.string()), pa.array(counts), pa.array(slots)], ["lang", "phrase", "a", "slot"])

@@ -50,7 +50,7 @@ def test_equals_brute_force(spark, monkeypatch):
     assert len({r[0] for r in want}) >= 3 and max(len(r[2].split(" ")) for r in want) == 4
     assert found(docs) == want
     # The same with many small blocks and ranges, and a short list.
-    monkeypatch.setattr(collocations, "WORDS_AT_ONCE", 200)
+    monkeypatch.setattr(collocations, "BYTES_AT_ONCE", 1000)
     monkeypatch.setattr(collocations, "RANGE_WORDS", 300)
     assert found(docs, limit=7) == brute_force(rows, 30, 7)
 
