@@ -2,7 +2,7 @@
 
 Packing depends on lengths only, and there are as many lengths as a sequence has tokens. So the plan is
 made from the number of pieces of each length, a table of bounded size, and describes runs of equal
-sequences. Pieces are then numbered by length and look up their place in the plan.
+sequences. Pieces are then numbered within their length and look up their place in the plan.
 
 The plan matches large pieces first: those above a third of the capacity meet at most in pairs, each
 with the largest partner that fits. Smaller pieces, longest first, go where they leave the least room.
@@ -12,16 +12,19 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.common import number_rows, small_batches
+from sightline.llm.common import small_batches
 from sightline.llm.tokens import text_tokenizer
+from sightline.session import materialize
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
@@ -106,53 +109,79 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[Run
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
     """The documents' pieces: ``key``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked
     for, ``ids``. A document is the ids of its text and an end mark, cut where it exceeds ``capacity``."""
-    kind = docs.schema[key].dataType.simpleString()
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return _pieces(rows, tokenizer, capacity, keep_ids).drop("part", "row", "nth").withColumnRenamed("key", key)
+
+
+def _pieces(docs: DataFrame, tokenizer: str, capacity: int, keep_ids: bool) -> DataFrame:
+    """The pieces with the ``part`` of the table they are in, their ``row`` in it, and ``nth``: how many
+    pieces of the same length come before them there."""
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-    names = [key, "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
+    fixed = ["piece", "start", "length", "ids_crc32", "part", "row", "nth"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_tokenizer(tokenizer).encode
+        part, seen, row = TaskContext.get().partitionId(), Counter(), 0
         for batch in small_batches(batches):
-            owners, rows = [], []
+            owners, rows, kept = [], [], []
             for k, value in enumerate(batch.column(1).to_pylist()):
                 ids = encode(value or "") + end
                 for start in range(0, len(ids) // 4, capacity):
                     piece = ids[4 * start : 4 * (start + capacity)]
+                    length = len(piece) // 4
                     owners.append(k)
-                    rows.append((start // capacity, start, len(piece) // 4, zlib.crc32(piece), piece))
-            columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
+                    rows.append((start // capacity, start, length, zlib.crc32(piece), part, row, seen[length]))
+                    seen[length] += 1
+                    row += 1
+                    if keep_ids:
+                        kept.append(np.frombuffer(piece, "<i4"))
+            columns = [pa.array(values, pa.int64()) for values in (zip(*rows, strict=True) if rows else [[]] * len(fixed))]
+            columns[0] = columns[0].cast(pa.int32())
             if keep_ids:
-                columns.append(pa.array([np.frombuffer(r[4], "<i4") for r in rows], pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners, pa.int32())), *columns], names)
+                columns.append(pa.array(kept, pa.list_(pa.int32())))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners, pa.int32())), *columns], ["key", *fixed, *["ids"] * keep_ids])
 
-    schema = f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
-    return docs.select(key, text).mapInArrow(cut, schema)
+    kind = docs.schema["key"].dataType.simpleString()
+    schema = f"key {kind}, piece int, start long, length long, ids_crc32 long, part long, row long, nth long" + ", ids array<int>" * keep_ids
+    return docs.mapInArrow(cut, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
-    """Every piece of every document with its ``sequence_id`` and its ``offset`` there.
+    """Every piece of every document with its ``sequence_id`` and its ``offset`` there, and its token
+    ``ids`` if asked for.
 
     ``tokenizer`` is the tokenizer's file, at a path that all executors have. A null or empty text is
-    one piece, the end mark. Repeated rows are packed as often as they occur.
+    one piece, the end mark. Repeated rows are packed as often as they occur. An empty table gives no
+    rows. Other columns are left out.
     """
-    pieces = token_pieces(docs, tokenizer, key, text, capacity, keep_ids)
-    order = [F.col("length"), F.col(key), F.col("piece"), F.col("start"), F.col("ids_crc32")]
-    numbered = number_rows(pieces, order, "position")
-    runs = plan_sequences({r["length"]: r["count"] for r in numbered.groupBy("length").count().collect()}, capacity)
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    written = materialize(_pieces(rows, tokenizer, capacity, keep_ids), "pieces")
+    pieces = written.drop("ids")
+    counts = materialize(pieces.groupBy("length", "part").count(), "piece-lengths")
+    runs = plan_sequences({r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}, capacity)
     plan = np.array([(r.length, r.count, r.first, r.offset, r.each) for r in runs], np.int64).reshape(-1, 5)
     begins = np.concatenate(([0], np.cumsum(plan[:, 1])))[:-1]
-    schema = numbered.drop("position").withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
+
+    # Pieces of a length are numbered through the parts, from what the parts before hold.
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = counts.select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
+    numbered = pieces.join(firsts, ["length", "part"]).withColumn("nth", F.col("nth") + F.col("earlier")).drop("earlier")
+    names = ["key", "piece", "start", "length", "ids_crc32", "part", "row", "nth"]
+    schema = numbered.select(*names[:-1], F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            position = batch.column("position").to_numpy()
+            position = begins[np.searchsorted(plan[:, 0], batch.column("length").to_numpy())] + batch.column("nth").to_numpy()
             run = np.searchsorted(begins, position, "right") - 1
-            length, _, first, offset, each = plan[run].T
+            _, _, first, offset, each = plan[run].T
             bins, place = np.divmod(position - begins[run], each)
-            columns = [c for c, n in zip(batch.columns, batch.schema.names, strict=True) if n != "position"]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(first + bins), pa.array(offset + place * length)], schema.names)
+            offsets = offset + place * batch.column("length").to_numpy()
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(first + bins), pa.array(offsets)], schema.names)
 
-    return numbered.mapInArrow(look_up, schema)
+    placed = numbered.select(*names).mapInArrow(look_up, schema)
+    if keep_ids:  # only here do the ids move, and never through Python again
+        placed = placed.join(written.select("part", "row", "ids"), ["part", "row"])
+    return placed.drop("part", "row").withColumnRenamed("key", key)
 
 
 def token_sequences(packed: DataFrame) -> DataFrame:
