@@ -12,9 +12,10 @@ MERCATOR_LIMIT = 85.0511
 
 
 def listed_places(raw_json: str):
-    """The distinct integers in the document's ``place_ids``; null without a list."""
-    ids = F.from_json(raw_json, "place_ids array<string>")["place_ids"]
-    return F.array_distinct(F.filter(F.transform(ids, lambda i: i.try_cast("bigint")), lambda i: i.isNotNull()))
+    """The distinct integers in the document's ``place_ids``, quoted ones left out; null without a list."""
+    ids = F.try_variant_get(F.try_parse_json(F.col(raw_json)), "$.place_ids", "array<variant>")
+    whole = lambda i: F.when(F.schema_of_variant(i) == "BIGINT", F.try_variant_get(i, "$", "bigint"))
+    return F.array_distinct(F.filter(F.transform(ids, whole), lambda i: i.isNotNull()))
 
 
 def place_checklists(observations: DataFrame, taxa: DataFrame) -> DataFrame:

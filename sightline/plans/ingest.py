@@ -75,6 +75,19 @@ def select_documents(
     return cap_per_user(docs, limit)
 
 
+def land_documents(kept: DataFrame, landing_root: str, batch_id: str) -> tuple[int, int]:
+    """Write the observation, taxon and user batches of chosen documents; the numbers of taxa and users."""
+    # Observations land in arrival order, so the load can tell repeats within a batch apart.
+    in_order = kept.orderBy(*arrival_order())
+    write_csv_batch(flatten_observations(in_order), landing_root, "observations", batch_id)
+    taxa = extract_taxa(kept)
+    users = extract_users(kept)
+    counts = taxa.count(), users.count()
+    write_csv_batch(taxa, landing_root, "taxa", batch_id)
+    write_csv_batch(users, landing_root, "users", batch_id)
+    return counts
+
+
 def ingest_incremental(
     spark: SparkSession,
     pages: DataFrame,
@@ -111,15 +124,7 @@ def ingest_incremental(
     if n_obs == 0:
         return IngestResult(False, batch_id, 0, 0, 0, quarantined)
 
-    # Observations land in arrival order, so the load can tell repeats within a batch apart.
-    in_order = kept.orderBy(*arrival_order())
-    write_csv_batch(flatten_observations(in_order), landing_root, "observations", batch_id)
-    taxa = extract_taxa(kept)
-    users = extract_users(kept)
-    n_taxa = taxa.count()
-    n_users = users.count()
-    write_csv_batch(taxa, landing_root, "taxa", batch_id)
-    write_csv_batch(users, landing_root, "users", batch_id)
+    n_taxa, n_users = land_documents(kept, landing_root, batch_id)
     if commit_marks:
         write_checkpoints(high_water_mark(kept), landing_root, batch_id, reset=initial)
     return IngestResult(True, batch_id, n_obs, n_taxa, n_users, quarantined)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions import decimal_text_id
 from sightline.operators import audit, documents, ingest, loads, quality, staging
+from sightline.plans import daily_runs, stored_marts
 from sightline.plans import ingest as ingest_plan
 from sightline.plans.models import models_from_landing
 from sightline.plans.refresh import daily_refresh as _daily_refresh
@@ -199,6 +200,31 @@ def daily_refresh(spark: SparkSession, root: str, work: str | None = None) -> Da
     return marts["fct_observation_features"]
 
 
+def _started(spark: SparkSession, root: str, work: str | None, label: str):
+    tables = [scan_table(spark, root, name) for name in ("observations", "taxa", "observers", "ingest_marks")]
+    return daily_runs.start_store(spark, work or new_run_dir(spark, label), *tables)
+
+
+def continued_daily_runs(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """What each daily run landed for each requester, and the requester's mark after it.
+
+    There is a run for every date on which pages were fetched. All state lies in the folder ``work``. With
+    the same folder again, runs that are done stay as they are, and only those missing are made.
+    """
+    state = daily_runs.run_days(spark, _started(spark, root, work, "daily-runs"), _pages(spark, root))
+    columns = "run_date date, username string, n_documents bigint, n_new_observations bigint, mark timestamp"
+    if "run_reports" not in state.tables:
+        return spark.createDataFrame([], columns)
+    return state.read(spark, "run_reports").select(F.to_date("run").alias("run_date"), "username", "n_documents", "n_new_observations", "mark")
+
+
+def mart_changes(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The mart rows that one run over all fetched pages adds or changes."""
+    before = _started(spark, root, work, "mart-changes")
+    after = daily_runs.run_once(spark, before, "all pages", _pages(spark, root), ingest_plan.FETCH_LIMIT)
+    return stored_marts.mart_changes(spark, before, after)
+
+
 def rebuild_marts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Row counts of the rebuilt marts, which replace those in the folder ``work`` if one is given."""
     marts = _rebuild_marts(spark, models_from_landing(spark, root), f"{(work or new_run_dir(spark, 'marts')).rstrip('/')}/marts")

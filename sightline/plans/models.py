@@ -44,10 +44,14 @@ class Models:
             # of every observation that was ever theirs, and no others.
             ids = materialize(users_named(self.dim_users, usernames).select("user_id").distinct(), "chosen-users")
             rows = self.landed_observations
+            if rows is None:  # staged rows from elsewhere: each observation has one observer
+                return build_feature_mart(stg.join(ids, "user_id", "left_semi"), self._groups(), keep=keep, exact_window=exact_window)
             theirs = materialize(rows.join(ids, "user_id", "left_semi").select("observation_id").distinct(), "chosen-observations")
             stg = staged_observations(rows.join(theirs, "observation_id", "left_semi")).join(ids, "user_id", "left_semi")
-        groups = self.taxon_groups if self.taxon_groups is not None else self.dim_taxa
-        return build_feature_mart(stg, groups, keep=keep, exact_window=exact_window)
+        return build_feature_mart(stg, self._groups(), keep=keep, exact_window=exact_window)
+
+    def _groups(self) -> DataFrame:
+        return self.taxon_groups if self.taxon_groups is not None else self.dim_taxa
 
 
 def staged_observations(observations: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from sightline.operators.features import enrich_with_taxon
 from sightline.plans.ingest_jobs import rebuild_marts
 from sightline.plans.models import models_from_landing
 from sightline.session import materialize, new_run_dir
+from sightline.sources.attempts import chosen_attempts
 from sightline.sources.csv_batches import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
-from sightline.sources.paths import path_exists
 from sightline.sources.tables import latest_table, materialize_table, scan_table
 
 
@@ -73,7 +73,7 @@ def publish_explorer_pages(spark: SparkSession, root: str, work: str | None = No
     """Publish the explorer page's figures for every observer from the marts stored in ``work``, where
     they replace those published before. Marts are built only if the folder has none."""
     work = (work or new_run_dir(spark, "explorer")).rstrip("/")
-    if not path_exists(spark, f"{work}/marts/fct_observation_features"):
+    if not chosen_attempts(spark, f"{work}/marts/fct_observation_features"):  # none is complete
         rebuild_marts(spark, root, work)
     features, facts, users = (
         latest_table(spark, f"{work}/marts/{name}") for name in ("fct_observation_features", "fct_observations", "dim_users")

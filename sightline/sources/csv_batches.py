@@ -52,11 +52,12 @@ def write_csv_batch(
     return path
 
 
-def read_csv_batches(spark: SparkSession, root: str, table: str, ddl: str) -> DataFrame:
-    """All landed batches of one table with a declared schema (ids as text), plus ``batch_id``
-    and ``line_no``: a sortable position of the row within its batch in written order."""
+def read_csv_batches(spark: SparkSession, root: str, table: str, ddl: str, batches: Sequence[str] | None = None) -> DataFrame:
+    """The landed batches of one table (all, or those named) with a declared schema (ids as text), plus
+    ``batch_id`` and ``line_no``: a sortable position of the row within its batch in written order."""
     path = f"{root.rstrip('/')}/{table}"
-    df = spark.read.schema(ddl).options(**CSV_READ_OPTIONS).csv(path)
+    paths = path if batches is None else [batch_path(root, table, b) for b in batches]
+    df = spark.read.schema(f"{ddl}, batch_id string").options(**CSV_READ_OPTIONS, basePath=path).csv(paths)
     # Multi-line files are never split, so ids grow with the line order inside each file.
     return df.withColumn("batch_id", F.col("batch_id").cast("string")).withColumn(
         "line_no",
