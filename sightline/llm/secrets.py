@@ -2,9 +2,10 @@
 
 Fixed patterns find keys that give themselves away. Beyond them, a small lexer reads source and
 configuration syntax into pairs of a name and a literal. A name that is assigned another name takes its
-literals, so a constant is found where it was written, before or after its use. A literal is reported when the names it reaches
-are sensitive enough for how random it looks; what is called a password is one however it looks. Private
-keys in text form are found by their first line.
+literals, so a constant is found where it was written, before or after its use; so does a name that is
+assigned a call or a sum with literals in it. A literal is reported when the names it reaches are sensitive
+enough for how random it looks; what is called a password is one however it looks. Private keys in text
+form are found by their first line.
 """
 
 from __future__ import annotations
@@ -36,13 +37,24 @@ KEY_BLOCK = re.compile(
     re.VERBOSE,
 )
 
-# name = "literal", "name": 'literal', name := literal, name => other_name, export NAME=literal
+# name = "literal", name: str = 'literal', name := literal, name => other_name, export NAME=literal,
+# var name string = ("literal"), and a block of indented lines after "name: |".
+NAME = r"(?<![\w$.-])[\w$.-]*+"
+TYPE = r"[A-Za-z_][\w.]*+(?:\[[^\]\n=]*+\]|<[^>\n=]*+>)?+(?:[ \t]*+\|[ \t]*+[A-Za-z_][\w.]*+)*+\??+"
+QUOTED = r"""\"{3}(?P<long>(?:[^"\\]++|\\.|"(?!""))++)\"{3}|'{3}(?P<long1>(?:[^'\\]++|\\.|'(?!''))++)'{3}
+    |"(?P<double>(?:[^"\\\n]++|\\.)++)"|'(?P<single>(?:[^'\\\n]++|\\.)++)'"""
 PAIR = re.compile(
-    r"""(?P<name>[A-Za-z_$][\w$.-]{0,80})["'\]]{0,2}[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*"""
-    r"""(?:"(?P<double>(?:[^"\\\n]++|\\.)++)"|'(?P<single>(?:[^'\\\n]++|\\.)++)'|(?P<bare>[^\s"',;(){}\[\]<>]++))""",
-    re.ASCII,
+    rf"""(?: (?<![\w$.-])(?:var|const)[ \t]++(?P<declared>[\w$]++)[ \t]++[\w.*\[\]]++
+    | (?P<name>{NAME})["'\]]{{0,2}}(?:[ \t]*+:[ \t]*+{TYPE}(?=[ \t]*+=(?![=>])))?+ )
+    [ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*+ (?:\(\s*+)*+ (?:[bBrRuUfF]{{1,2}}(?=["']))?+
+    (?: {QUOTED} | [|>][+-]?[ \t]*+\n(?P<indent>[ \t]++)(?P<block>[^\n]++(?:\n(?P=indent)[^\n]++)*+) | (?P<bare>[^\s"',;(){{}}\[\]<>]++) )""",
+    re.ASCII | re.VERBOSE,
 )
-NAME = re.compile(r"[A-Za-z_$][\w$.-]*", re.ASCII)
+# What an expression is made of, as far as it matters where it ends and which literals it holds.
+PART = re.compile(rf"""{QUOTED} | (?P<open>[(\[{{]) | (?P<close>[)\]}}]) | (?P<end>[\n;,]) | [^"'()\[\]{{}}\n;,]++ | .""", re.VERBOSE)
+GOES_ON = re.compile(r"[ \t]*+\+|\(")
+# Literals that name where a secret is kept, as in getenv("API_KEY").
+SETTING = re.compile(r"[A-Z][A-Z0-9]*(?:_[A-Z0-9]+)*")
 PLACEHOLDER = re.compile(r"^(?:(?:\$[a-z_({]|%[a-z_(]|[<{]).*|x{3,}|\*{3,}|\.{3,}|changeme|example|none|null|true|false|todo)$", re.IGNORECASE)
 
 # How strongly a part of a name says that its value is secret.
@@ -79,7 +91,12 @@ def assigned_literals(text: str, known: Container[tuple[int, int]] = ()) -> list
     the like need not look random, unless their spans are ``known`` already."""
     values: dict[str, list[tuple[int, int, bool]]] = {}
     for m in PAIR.finditer(text):
-        values.setdefault(m["name"], []).append((*m.span(m.lastgroup), m.lastgroup != "bare"))
+        own = values.setdefault(m["declared"] or m["name"], [])
+        goes_on = GOES_ON.match(text, m.end())
+        if not goes_on or goes_on[0] != "(":  # else it is a function's name
+            own.append((*m.span(m.lastgroup), m.lastgroup != "bare"))
+        if goes_on:
+            own += [(a, b, True) for a, b in _literals_of_expression(text, m.end()) if not SETTING.fullmatch(text, a, b)]
     scores = {name: score for name in values if (score := name_score(name))}
     found = set()
     # The most sensitive names go first, so each literal meets the one that counts.
@@ -92,6 +109,19 @@ def assigned_literals(text: str, known: Container[tuple[int, int]] = ()) -> list
     return sorted(found)
 
 
+def _literals_of_expression(text: str, at: int) -> Iterator[tuple[int, int]]:
+    """Spans of the quoted literals from ``at`` to the end of the expression: its line's end, or the comma
+    or bracket that closes it."""
+    depth = 0
+    for m in PART.finditer(text, at):
+        kind = m.lastgroup
+        depth += (kind == "open") - (kind == "close")
+        if depth < 0 or (kind == "end" and not depth):
+            return
+        if kind not in (None, "open", "close", "end"):
+            yield m.span(kind)
+
+
 def _reached(text: str, values: dict[str, list[tuple[int, int, bool]]], names: Iterable[str]) -> Iterator[tuple[str, int, int, bool]]:
     """Each literal that ``names`` reach, once: the first name that does, its span, and if it is quoted."""
     seen = set()
