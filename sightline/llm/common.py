@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import ctypes
 import functools
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,16 @@ def release_memory() -> None:
     _trim()(0)
 
 
+def tidy(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """An Arrow function that gives back what it has freed, once its own variables are gone as well."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int = 4 * CHUNK_CHARS) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes, so that a task turns few texts into Python
     objects at a time."""

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.common import free_name, grouped, runs_of, small_batches, split_by_keys
+from sightline.llm.common import free_name, grouped, runs_of, small_batches, split_by_keys, tidy
 from sightline.llm.components import components
 from sightline.llm.shingles import mixed, shingle_sets
 from sightline.session import materialize
@@ -76,7 +76,7 @@ def sketch(docs: DataFrame, key: str, text: str, width: int, threshold: float, r
                 [key, "row", "node", "coordinates", "paths"],
             )
 
-    return docs.select(key, row_key(key, text).alias("row"), text).mapInArrow(make, schema)
+    return docs.select(key, row_key(key, text).alias("row"), text).mapInArrow(tidy(make), schema)
 
 
 def row_key(key: str, text: str):
@@ -134,7 +134,7 @@ def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.binary()) for k in (0, 1)], ["a", "b"])
 
     dealt = grouped(blocks(together, "node", BUCKET_SETS), ["path", "i", "j"])
-    return dealt.mapInArrow(link, "a binary, b binary")
+    return dealt.mapInArrow(tidy(link), "a binary, b binary")
 
 
 def _split_again(large: DataFrame, threshold: float) -> DataFrame:
@@ -144,7 +144,7 @@ def _split_again(large: DataFrame, threshold: float) -> DataFrame:
             rows, paths = split(batch.column(0).to_numpy().view(np.uint64), coordinates, threshold)
             yield pa.RecordBatch.from_arrays([pa.array(paths.view(np.int64)), *(batch.column(i).take(pa.array(rows)) for i in (1, 2))], ["path", "node", "coordinates"])
 
-    return large.drop("n").mapInArrow(deal, "path long, node binary, coordinates binary")
+    return large.drop("n").mapInArrow(tidy(deal), "path long, node binary, coordinates binary")
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -196,7 +196,7 @@ def exact_links(texts: DataFrame, width: int, threshold: float) -> DataFrame:
             ends = [[names[k] for k in with_links], [names[label[k]] for k in with_links]]
             yield pa.RecordBatch.from_arrays([*(pa.array(e, pa.binary()) for e in ends), pa.array(found[with_links].astype(np.int64))], ["a", "b", "links"])
 
-    return grouped(texts, ["root", "i", "j"]).mapInArrow(check, "a binary, b binary, links long")
+    return grouped(texts, ["root", "i", "j"]).mapInArrow(tidy(check), "a binary, b binary, links long")
 
 
 def jaccard_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:

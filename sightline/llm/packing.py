@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.common import small_batches
+from sightline.llm.common import small_batches, tidy
 from sightline.llm.tokens import text_tokenizer
 from sightline.session import materialize
 
@@ -143,7 +143,7 @@ def _pieces(docs: DataFrame, tokenizer: str, capacity: int, keep_ids: bool) -> D
 
     kind = docs.schema["key"].dataType.simpleString()
     schema = f"key {kind}, piece int, start long, length long, ids_crc32 long, part long, row long, nth long" + ", ids array<int>" * keep_ids
-    return docs.mapInArrow(cut, schema)
+    return docs.mapInArrow(tidy(cut), schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:

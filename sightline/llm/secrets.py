@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.common import small_batches
+from sightline.llm.common import small_batches, tidy
 
 FIXED_KINDS = ("assign", "access", "hex")
 KINDS = (*FIXED_KINDS, "literal", "block")
@@ -212,4 +212,4 @@ def redact_secrets(docs: DataFrame, text: str = "text", length: str | None = "n_
                 columns[at] = pa.array([None if t is None else len(t) for t in texts], batch.schema.field(at).type)
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
-    return docs.mapInArrow(mask, docs.schema)
+    return docs.mapInArrow(tidy(mask), docs.schema)
