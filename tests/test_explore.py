@@ -2,9 +2,10 @@ import datetime as dt
 
 import pytest
 
-from fixtures import FX_TAXA, STG_OBS_DDL, TAXA_DDL, USERS_DDL, fx4_observations
+from fixtures import FX_TAXA, STG_OBS_DDL, TAXA_DDL, USERS_DDL, fx3_observations, fx4_observations
 from sightline.operators import explore
 from sightline.operators.features import build_feature_mart
+from sightline.plans.models import Models
 
 
 @pytest.fixture()
@@ -81,3 +82,12 @@ def test_repeated_dimension_rows_multiply(spark, fx4):
 def test_list_usernames_binary_order_null_last(spark):
     users = spark.createDataFrame([(1, "b"), (2, "B"), (3, None), (4, "a "), (5, "a")], USERS_DDL)
     assert [r.username for r in explore.list_usernames(users).collect()] == ["B", "a", "a ", "b", None]
+
+
+def test_slice_of_models_without_landed_rows(spark):
+    stg = spark.createDataFrame(fx3_observations(), STG_OBS_DDL)
+    taxa = spark.createDataFrame(FX_TAXA, TAXA_DDL)
+    users = spark.createDataFrame([(1, "ada"), (2, "bob")], USERS_DDL)
+    m = Models(stg, taxa, users, stg, taxa, users, taxa, users, stg)
+    whole = m.features().where("user_id = 2")
+    assert sorted(map(str, m.features(["bob"]).collect())) == sorted(map(str, whole.collect())) and whole.count() == 4
