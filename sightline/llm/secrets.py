@@ -62,7 +62,7 @@ SENSITIVE = {
     "password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "credential": 3, "credentials": 3,
     "token": 2, "apikey": 3, "privatekey": 3, "accesskey": 3, "signingkey": 3, "encryptionkey": 3,
     "auth": 1.5, "bearer": 2, "private": 1, "access": 1, "api": 1.5, "key": 1.5, "salt": 1.5, "session": 1, "signature": 1.5,
-}
+}
 LEAST_SCORE = 6.0
 # Parts of names whose quoted values are secret however they look.
 STRONG = {"password", "passwd", "pwd", "passphrase", "secret"}

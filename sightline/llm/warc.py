@@ -3,22 +3,25 @@
 A capture is a response (or a revisit of an earlier one), the request that fetched it, and metadata.
 They are separate records, linked by their WARC-Concurrent-To identifiers.
 
-Archives are written by Spark's text writer and read as whole files, so any storage that Spark reads
-will do. A file holds at most ``FILE_RECORDS`` records, since a file is read in one piece.
+Archives are written and read as lines of Spark's text source, so any storage that Spark reads will do.
+A task reads an archive from start to end and holds a few records of it at a time, however large it is.
+A file written here holds at most ``FILE_RECORDS`` records, so that many tasks can share the work.
 """
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import io
 import re
 from base64 import b32encode
 from collections.abc import Iterator
-from itertools import batched
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,15 +30,19 @@ from sightline.session import materialize
 
 FILE_RECORDS = 12_000
 BATCH_RECORDS = 1_000
+BATCH_BYTES = 1 << 22
 END = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-VERSION = re.compile(rb"WARC/1\.[01]\r?\n")
+VERSION = re.compile(rb"WARC/\d\.\d+\s*\n")
 LENGTH = re.compile(rb"^Content-Length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
 CODED = re.compile(rb"^Transfer-Encoding:", re.IGNORECASE | re.MULTILINE)
 FIELDS = {
-    "record_id": "WARC-Record-ID", "type": "WARC-Type", "concurrent_to": "WARC-Concurrent-To", "uri": "WARC-Target-URI",
-    "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest",
-}
+    "record_id": "warc-record-id",
+    "type": "warc-type",
+    "uri": "warc-target-uri",
+    "refers_to": "warc-refers-to",
+    "payload_digest": "warc-payload-digest",
+}
 
 
 def base32_sha1(data: Column) -> Column:
@@ -83,65 +90,148 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     writer.option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
-def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields and block of every record in an archive, by the lengths that records state."""
-    while line := archive.readline():
-        if line in (b"\r\n", b"\n"):  # between records
+class Chunks(io.RawIOBase):
+    """Pieces of a file, one after the other, as a file."""
+
+    def __init__(self, chunks: Iterator[bytes]):
+        self.chunks, self.rest = chunks, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, into: memoryview) -> int:
+        while not self.rest:
+            if (chunk := next(self.chunks, None)) is None:
+                return 0
+            self.rest = memoryview(chunk)
+        size = min(len(into), len(self.rest))
+        into[:size] = self.rest[:size]
+        self.rest = self.rest[size:]
+        return size
+
+
+def files_of(batches: Iterator[pa.RecordBatch]) -> Iterator[BinaryIO]:
+    """Each file in turn, put together again from its lines (``line``, and the ``file`` it is in)."""
+
+    def chunks() -> Iterator[tuple[int, bytes]]:
+        for batch in batches:
+            files, lines = batch.column("file").to_numpy(), batch.column("line")
+            for first, last in pairwise([0, *(np.flatnonzero(np.diff(files)) + 1).tolist(), len(files)]):
+                if first < last:
+                    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([first, last], pa.int32()), lines), b"\n")
+                    yield files[first], joined[0].as_py() + b"\n"
+
+    for _, parts in groupby(chunks(), itemgetter(0)):
+        yield io.BufferedReader(Chunks(part for _, part in parts))
+
+
+def parse_fields(archive: BinaryIO) -> dict[str, list[str]]:
+    """A record's fields up to the empty line, by name in lower case; a field can occur more than once."""
+    fields: dict[str, list[str]] = {}
+    values: list[str] = []
+    while (line := archive.readline()).strip():
+        text = line.decode("utf-8", "replace")
+        if text[0] in " \t" and values:  # goes on from the line before
+            values[-1] = f"{values[-1]} {text.strip()}".strip()
             continue
+        name, _, value = text.partition(":")
+        values = fields.setdefault(name.strip().lower(), [])
+        values.append(value.strip())
+    return fields
+
+
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, list[str]], bytes, str | None]]:
+    """The fields and block of every record in an archive, by the lengths that records state, and what
+    is wrong with it. After a damaged place, reading goes on at the next record."""
+    lost = False
+    while line := archive.readline():
         if not VERSION.fullmatch(line):
-            raise ValueError(f"no record where one should begin: {line[:80]!r}")
-        fields = {}
-        while (line := archive.readline()).strip():
-            name, _, value = line.decode("utf-8", "replace").partition(":")
-            fields[name] = value.strip()
-        block = archive.read(size := int(fields["Content-Length"]))
-        if len(block) < size:
-            raise ValueError(f"cut record: {fields.get('WARC-Record-ID')}")
-        yield fields, block
-
-
-def payload_size(fields: dict[str, str], block: bytes) -> int | None:
-    """The payload's size that a capture's HTTP headers state, if any. A whole response must agree with
-    it and with its digest; payloads in transfer coding are taken as they are."""
-    headers, _, payload = block.partition(b"\r\n\r\n")
+            if line.strip() and not lost:
+                lost = True
+                yield {}, b"", "no record where one should begin"
+            continue
+        fields = parse_fields(archive)
+        length = fields.get("content-length", [""])[0]
+        if lost := not length.isdecimal():
+            yield fields, b"", "no length"
+            continue
+        parts, left = [], int(length)
+        while left and (part := archive.read(min(left, 1 << 20))):
+            parts.append(part)
+            left -= len(part)
+        yield fields, b"".join(parts), "cut short" if left else None
+
+
+def check_payload(fields: dict[str, list[str]], block: bytes) -> tuple[int | None, str | None]:
+    """A capture's payload size, and what is wrong with the payload.
+
+    A revisit's size is what its HTTP headers state, as are those of truncated payloads and of payloads in
+    transfer coding. Other payloads must agree with their length and digest. An answer to HEAD or
+    one that says "not modified" states the length of a payload that it doesn't have, so none is right too.
+    """
+    headers, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
     stated = LENGTH.search(headers)
     size = int(stated[1]) if stated else None
-    if fields["WARC-Type"] == "response" and "WARC-Truncated" not in fields and not CODED.search(headers):
-        digest = "sha1:" + b32encode(hashlib.sha1(payload).digest()).decode()
-        told = fields.get("WARC-Payload-Digest", "")
-        if size not in (None, len(payload)) or told.startswith("sha1:") and told != digest:
-            raise ValueError(f"damaged payload: {fields['WARC-Record-ID']}")
-    return size
+    if fields["warc-type"] == ["revisit"] or "warc-truncated" in fields or CODED.search(headers):
+        return size, None
+    kind, _, told = fields.get("warc-payload-digest", [""])[0].partition(":")
+    if kind.lower() == "sha1":
+        digest = hashlib.sha1(payload)
+        if told.lower() not in (b32encode(digest.digest()).decode().lower(), digest.hexdigest()):
+            return len(payload), "payload differs from its digest"
+    if payload and size not in (None, len(payload)):
+        return len(payload), "payload differs from its length"
+    return len(payload), None
 
 
 def read_records(spark: SparkSession, path: str, keep_blocks: bool = True) -> DataFrame:
-    """Every record in the archives under ``path``: its fields, and the ``payload_bytes`` that its HTTP
-    headers state. A response's payload must agree with its length and digest. ``block`` holds the
-    record's content if it is kept. Archives may be compressed as a whole or record by record."""
-    names = [*FIELDS, "payload_bytes", *["block"] * keep_blocks]
-    kinds = [*[pa.string()] * len(FIELDS), pa.int64(), pa.binary()]
-
-    def rows_of(file: bytes) -> Iterator[list]:
-        with gzip.open(io.BytesIO(file)) as archive:
-            for fields, block in parse_records(archive):
-                size = payload_size(fields, block) if fields["WARC-Type"] in ("response", "revisit") else None
-                yield [*(fields.get(f) for f in FIELDS.values()), size, *[block] * keep_blocks]
+    """Every record in the gzipped archives under ``path``: its fields, the identifiers that it is
+    ``concurrent_to``, and a capture's ``payload_bytes``. ``block`` holds the content if it is kept.
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in batch.column(0):
-                for rows in batched(rows_of(file.as_py()), BATCH_RECORDS):
-                    yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kinds[i]) for i in range(len(names))], names)
+    ``damage`` says what is wrong with a record, and is null for sound ones. Archives may be compressed as
+    a whole or record by record. Without archives there are no rows. A record is held whole, so it must fit
+    a task's memory; a file that isn't gzip throughout fails the job.
+    """
+    kinds = {**dict.fromkeys(FIELDS, pa.string()), "concurrent_to": pa.list_(pa.string()), "payload_bytes": pa.int64(), "damage": pa.string()}
+    kinds |= {"block": pa.binary()} if keep_blocks else {}
+
+    def row_of(fields: dict[str, list[str]], block: bytes, damage: str | None) -> list:
+        size = None
+        if not damage and not (fields.get("warc-record-id") and fields.get("warc-type")):
+            damage = "no identifier or type"
+        if not damage and fields["warc-type"][0] in ("response", "revisit"):
+            size, damage = check_payload(fields, block)
+        values = [fields.get(name, [None])[0] for name in FIELDS.values()]
+        return [*values, fields.get("warc-concurrent-to", []), size, damage, *[block] * keep_blocks]
 
-    schema = ", ".join(f"{n} string" for n in FIELDS) + ", payload_bytes long" + ", block binary" * keep_blocks
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content").mapInArrow(parse, schema)
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], 0
+        batch = lambda: pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds.values())], list(kinds))
+        for archive in files_of(batches):
+            for fields, block, damage in parse_records(archive):
+                rows.append(row_of(fields, block, damage))
+                held += len(block) * keep_blocks
+                if len(rows) >= BATCH_RECORDS or held >= BATCH_BYTES:
+                    yield batch()
+                    rows, held = [], 0
+        yield batch()
+
+    schema = ", ".join(f"{n} string" for n in FIELDS) + ", concurrent_to array<string>, payload_bytes long, damage string" + ", block binary" * keep_blocks
+    lines = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*.gz").text(path)
+    return lines.select(F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("line")).mapInArrow(parse, schema)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per capture: ``response``, ``request`` and ``metadata``, each a record as a struct, null
-    if the archives have none. Records that repeat an identifier count once."""
-    whole = F.struct(*records.columns)
-    once = records.dropDuplicates(["record_id"])
-    of = lambda kind: once.where(F.col("type") == kind).groupBy(F.col("concurrent_to").alias("record_id")).agg(F.min_by(whole, "record_id").alias(kind))
+    if the archives have none. Records belong together if either names the other as concurrent. Of several
+    requests or metadata records, the one with the smallest identifier counts. Records that repeat an
+    identifier count once, and damaged ones don't."""
+    whole = F.struct(*records.columns).alias("whole")
+    once = records.where("damage is null").dropDuplicates(["record_id"])
     main = once.where(F.col("type").isin("response", "revisit")).select("record_id", whole.alias("response"))
-    return main.join(of("request"), "record_id", "left").join(of("metadata"), "record_id", "left").drop("record_id")
+    others = once.where(F.col("type").isin("request", "metadata")).select("record_id", "concurrent_to", whole)
+    naming = others.select(F.explode("concurrent_to").alias("capture"), "whole")
+    named = main.select(F.col("record_id").alias("capture"), F.explode("response.concurrent_to").alias("record_id")).join(others, "record_id").select("capture", "whole")
+    first = lambda kind: F.min_by("whole", F.when(F.col("whole.type") == kind, F.col("whole.record_id"))).alias(kind)
+    linked = naming.unionByName(named).groupBy(F.col("capture").alias("record_id")).agg(first("request"), first("metadata"))
+    return main.join(linked, "record_id", "left").drop("record_id")

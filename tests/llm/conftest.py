@@ -18,7 +18,7 @@ def odd_docs(spark):
         (1, text, "en", "a"), (2, text, "en", "a"), (3, text + " more", "en", "b"), (3, text + " more", "en", "b"), (4, None, "en", "a"),
         (5, "", None, None), (6, long, "fr", "b"), (None, words(3, 50), "fr", None), (8, " \n\t ", "fr", "c"), (9, "123 !!", None, "c"),
         (None, None, None, None),
-    ]
+    ]
     return spark.createDataFrame(
         [(*r, 0, "x", 1.5, True, "y", 7, "z") for r in rows],
         "doc_id long, text string, lang string, source string, n_chars long, row string, score double, kept boolean, key string, size long, part string",
