@@ -7,6 +7,8 @@ the position within ``results``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +46,9 @@ def json_documents(scanned: DataFrame) -> DataFrame:
     return parse_documents(scanned).where("is_object")
 
 
-def flatten_observations(parsed: DataFrame) -> DataFrame:
-    """The ten raw observation columns per document; latitude is coordinate 1 and longitude
-    coordinate 0, each null when the list is missing or too short."""
+def flatten_observations(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ten raw observation columns per document, and the columns to ``keep``; latitude is coordinate 1
+    and longitude coordinate 0, each null when the list is missing or too short."""
     coords = F.col("doc.geojson.coordinates")
     return parsed.select(
         F.col("doc.id").alias("observation_id"),
@@ -59,6 +61,7 @@ def flatten_observations(parsed: DataFrame) -> DataFrame:
         F.col("doc.user.id").alias("user_id"),
         F.col("doc.user.login").alias("username"),
         F.col("raw_json"),
+        *keep,
     )
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.operators import activity, explore, history, loads, places, sharing
+from sightline.operators import activity, differences, documents, explore, history, loads, places, sharing, trailing
 from sightline.operators.features import enrich_with_taxon
 from sightline.plans.ingest_jobs import rebuild_marts
 from sightline.plans.models import models_from_landing
@@ -40,6 +40,22 @@ def taxa_history(spark: SparkSession, root: str) -> DataFrame:
     return history.taxa_history(scan_table(spark, root, "taxa"))
 
 
+def refetch_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Observations that were added, edited or deleted at the service since they were loaded, which
+    incremental runs never see."""
+    parsed = documents.json_documents(documents.scan_pages(scan_table(spark, root, "obs_pages")))
+    arrival = ("fetched_at", "source_file", "pos")
+    fetched = materialize(documents.flatten_observations(parsed, keep=arrival).drop("raw_json"), "fetched-observations")
+    loaded = loads.load_raw_observations(scan_table(spark, root, "observations"), ["observation_id", "user_id", "created_at", *differences.COMPARED])
+    return differences.refetch_differences(fetched, materialize(loaded, "loaded-observations"))
+
+
+def trailing_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Observations, observers and taxa of the last day, week, month and year, for every day."""
+    loaded = loads.load_raw_observations(scan_table(spark, root, "observations"), ["observation_id", "user_id", "taxon_id", "observed_on"])
+    return trailing.trailing_activity(materialize(trailing.daily_summaries(loaded), "daily-summaries"))
+
+
 def place_checklists(spark: SparkSession, root: str) -> DataFrame:
     """Which taxa were observed in each place."""
     rows = scan_table(spark, root, "observations").withColumn("places", places.listed_places("raw_json"))

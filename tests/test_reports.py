@@ -2,11 +2,13 @@
 
 import math
 import os
+import random
+from datetime import date, timedelta
 
 import pytest
 from fixtures import ts
 
-from sightline.operators import activity, history, places
+from sightline.operators import activity, differences, history, places, trailing
 from sightline.plans import landing_jobs, report_jobs
 
 
@@ -42,6 +44,53 @@ def test_tiles_at_the_edges_of_the_map(spark):
     assert got == [(0, 0, 0, "Aves", 2), (1, 0, 0, "Aves", 1), (1, 1, 1, "Aves", 1)]
 
 
+def test_differences_after_another_fetch(spark):
+    at = lambda hour, zone="+00:00": f"2024-01-01T{hour:02}:00:00{zone}"
+    loaded = spark.createDataFrame(
+        [
+            (1, 7, at(1), 5, "2024-01-01", 1.0, 2.0),
+            (2, 7, at(2), 5, None, None, None),  # deleted
+            (3, 7, at(9, "+06:00"), 5, "2024-01-01", 1.0, 2.0),  # edited twice
+            (4, 7, at(4), None, None, None, None),  # newer than all that the first fetch returned
+            (5, 7, at(5), None, None, None, None),
+            (6, 8, at(2), 5, None, None, None),  # of another observer
+            (8, None, at(2), 5, None, None, None),
+        ],
+        "observation_id long, user_id long, created_at string, taxon_id long, observed_on string, latitude double, longitude double",
+    )
+    rows = [
+        (1, 7, 5, "2024-01-01", 1.0, 2.0, 1, "a/f1/1.json", 0),
+        (3, 7, 5, "2024-01-01", 1.0, 2.0, 1, "a/f1/2.json", 1),
+        (3, 7, 6, "2024-01-01", 1.0, None, 2, "a/f2/1.json", 0),
+        (5, 7, None, None, None, None, 3, "a/f3/1.json", 0),
+        (9, 9, None, None, None, None, 3, "a/f3/1.json", 1),
+        (None, 9, None, None, None, None, 3, "a/f3/1.json", 2),
+    ]
+    fetched = spark.createDataFrame(
+        rows, "observation_id long, user_id long, taxon_id long, observed_on string, latitude double, longitude double, fetched_at int, source_file string, pos int"
+    )
+    got = {tuple(r) for r in differences.refetch_differences(fetched, loaded).collect()}
+    assert got == {(2, 7, "missing", None), (3, 7, "edited", "taxon_id,longitude"), (9, 9, "added", None)}
+
+
+def test_activity_of_any_range_of_days(spark):
+    rng = random.Random(3)
+    rows = [(rng.randint(1, 40) if n % 9 else None, rng.randint(0, 300), (date(2023, 1, 1) + timedelta(rng.choice([0, 3, 4, 40, 41, 399]) + n % 3)).isoformat()) for n in range(3000)]
+    summaries = trailing.daily_summaries(spark.createDataFrame([*rows, (1, 1, None), (1, 1, "")], "user_id long, taxon_id long, observed_on string"))
+    got = {(r.day, r.window_days): r[2:] for r in trailing.trailing_activity(summaries).collect()}
+    assert len(got) == 402 * 4
+
+    def exact(first, last):
+        inside = [r for r in rows if first.isoformat() <= r[2] <= last.isoformat()]
+        return len(inside), len({u for u, _, _ in inside} - {None}), len({t for _, t, _ in inside} - {0})
+
+    for (day, window), found in got.items():
+        n, observers, taxa = exact(day - timedelta(window - 1), day)
+        assert found[0] == n and found[1] == pytest.approx(observers, rel=0.1) and found[2] == pytest.approx(taxa, rel=0.1)
+    (some,) = trailing.activity_between(summaries, "2023-01-02", "2023-02-11").collect()
+    assert tuple(some) == pytest.approx(exact(date(2023, 1, 2), date(2023, 2, 11)), rel=0.1)
+
+
 def test_published_figures_come_from_the_stored_marts(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     first = report_jobs.publish_explorer_pages(spark, root, scratch).collect()
