@@ -57,7 +57,7 @@ def split(paths: np.ndarray, coordinates: np.ndarray, threshold: float) -> tuple
 def sketch(docs: DataFrame, key: str, text: str, width: int, threshold: float, runs: int) -> DataFrame:
     """Per row: its key, ``node`` (a digest of its set, null without words), the coordinates, and the
     buckets of the first split."""
-    schema = f"{key} {docs.schema[key].dataType.simpleString()}, row long, node binary, coordinates binary, paths array<long>"
+    schema = f"{key} {docs.schema[key].dataType.simpleString()}, row struct<a: long, b: long>, node binary, coordinates binary, paths array<long>"
     starts = mixed(np.arange(1, runs + 1, dtype=np.uint64))
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,8 +80,9 @@ def sketch(docs: DataFrame, key: str, text: str, width: int, threshold: float, r
 
 
 def row_key(key: str, text: str):
-    """Tells rows apart that share a key; equal rows have the same."""
-    return F.xxhash64(F.col(key), F.col(text))
+    """Tells rows apart that share a key; equal rows have the same. Two hashes, as one of 64 bits would
+    mistake some rows for each other among ten billion."""
+    return F.struct(F.xxhash64(F.col(key), F.col(text)).alias("a"), F.xxhash64(F.lit(1), F.col(key), F.col(text)).alias("b"))
 
 
 def similar_in_bucket(coordinates: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
