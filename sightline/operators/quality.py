@@ -59,7 +59,7 @@ class Check:
     predicate: str | None = None  # expression_is_true
 
 
-def _row_condition(check: Check):
+def row_condition(check: Check):
     """The per-row failure condition of a check that needs no grouping or join, else None."""
     col = F.col(check.column_name)
     if check.check_name == "not_null":
@@ -89,7 +89,7 @@ def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check]) -> Dat
     parts: list[DataFrame] = []
     by_table: dict[str, list[Check]] = {}
     for check in checks:
-        if _row_condition(check) is not None:
+        if row_condition(check) is not None:
             by_table.setdefault(check.table_name, []).append(check)
         elif check.check_name == "unique":
             n = check_unique(tables[check.table_name], check.column_name).agg(F.count(F.lit(1)).alias("failures"))
@@ -101,7 +101,7 @@ def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check]) -> Dat
         else:
             raise ValueError(f"unknown check {check.check_name}")
     for table, row_checks in by_table.items():
-        counts = tables[table].agg(*[F.count_if(_row_condition(c)).alias(f"_f{i}") for i, c in enumerate(row_checks)])
+        counts = tables[table].agg(*[F.count_if(row_condition(c)).alias(f"_f{i}") for i, c in enumerate(row_checks)])
         rows = [
             counts.select(
                 F.lit(c.table_name).alias("table_name"),

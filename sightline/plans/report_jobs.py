@@ -7,10 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.operators import activity, differences, documents, explore, history, loads, places, sharing, trailing
+from sightline.operators import activity, differences, documents, explore, history, loads, places, quality, sharing, targets, trailing
 from sightline.operators.features import enrich_with_taxon
+from sightline.operators.quality_history import quality_history as history_of_checks
 from sightline.plans.ingest_jobs import rebuild_marts
-from sightline.plans.models import models_from_landing
+from sightline.plans.models import landed_tables, models_from_landing
 from sightline.session import materialize, new_run_dir
 from sightline.sources.attempts import chosen_attempts
 from sightline.sources.csv_batches import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
@@ -56,6 +57,18 @@ def trailing_activity(spark: SparkSession, root: str) -> DataFrame:
     return trailing.trailing_activity(materialize(trailing.daily_summaries(loaded), "daily-summaries"))
 
 
+def quality_history(spark: SparkSession, root: str) -> DataFrame:
+    """The failures of every declared data check after each batch, to find the batch that broke it."""
+    return history_of_checks(*landed_tables(spark, root), quality.DECLARED_CHECKS)
+
+
+def target_taxa(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
+    """What each observer could look for next: taxa that others record in the same places."""
+    rows = scan_table(spark, root, "observations").withColumn("places", places.listed_places("raw_json"))
+    loaded = loads.load_raw_observations(rows, ["observation_id", "user_id", "taxon_id", "places"])
+    return targets.target_taxa(loaded, models_from_landing(spark, root).raw_taxa, limit)
+
+
 def place_checklists(spark: SparkSession, root: str) -> DataFrame:
     """Which taxa were observed in each place."""
     rows = scan_table(spark, root, "observations").withColumn("places", places.listed_places("raw_json"))

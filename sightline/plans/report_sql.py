@@ -76,3 +76,16 @@ SELECT observation_id, raw_json ->> '$.uri', 'HumanObservation', day, t.name, t.
   CAST(raw_json ->> '$.positional_accuracy' AS BIGINT), raw_json ->> '$.quality_grade'
 FROM latest o JOIN latest_taxa t ON o.taxon_id = t.taxon_id LEFT JOIN latest_users u ON o.user_id = u.user_id
 WHERE day IS NOT NULL"""
+
+TARGET_TAXA_SQL = f"""WITH {_LATEST},
+seen AS (
+  SELECT observation_id, user_id, taxon_id, from_json(json_extract(raw_json, '$.place_ids'), '["BIGINT"]') AS places
+  FROM latest WHERE user_id IS NOT NULL AND taxon_id <> 0),
+placed AS (SELECT * EXCLUDE (places), unnest(places) AS place_id FROM seen),
+visited AS (SELECT DISTINCT user_id, place_id FROM placed),
+candidates AS (
+  SELECT v.user_id, p.taxon_id, COUNT(DISTINCT observation_id) AS n
+  FROM visited v JOIN placed p ON v.place_id = p.place_id AND v.user_id <> p.user_id
+  WHERE (v.user_id, p.taxon_id) NOT IN (SELECT (user_id, taxon_id) FROM seen) GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, taxon_id) AS position FROM candidates)
+SELECT user_id, position, r.taxon_id, name, n FROM ranked r LEFT JOIN latest_taxa t ON r.taxon_id = t.taxon_id WHERE position <= 10"""

@@ -8,8 +8,9 @@ from datetime import date, timedelta
 import pytest
 from fixtures import ts
 
-from sightline.operators import activity, differences, history, places, trailing
-from sightline.plans import landing_jobs, report_jobs
+from sightline.operators import activity, differences, history, places, quality, targets, trailing
+from sightline.operators.quality_history import quality_history
+from sightline.plans import ingest_jobs, landing_jobs, report_jobs
 
 
 def test_a_return_to_an_earlier_name_is_a_new_version(spark):
@@ -103,3 +104,68 @@ def test_published_figures_come_from_the_stored_marts(spark, data_dir, scratch):
     # The folder has marts now, so the tables aren't needed.
     again = report_jobs.publish_explorer_pages(spark, "no such folder", scratch).collect()
     assert sorted(map(repr, again)) == sorted(map(repr, first))
+
+
+def test_history_of_checks_equals_the_report_after_each_batch(spark, scratch):
+    observations = [
+        (1, "t1", "5", "2024-01-01", 7, "b1", 1),
+        (2, "t1", None, "2024-01-01", 8, "b1", 2),
+        (2, "t1", "6.0", "", 8, "b1", 3),  # a later line of the same batch
+        (1, "t1", None, "2024-01-01", 7, "b3", 1),
+        (1, "t1", None, "2024-01-01", 7, "b3", 1),  # a file loaded twice
+        (1, "t1", "9", "2024-01-01", None, "b4", 1),
+        (3, "t1", "9", None, 8, "b4", 2),
+    ]
+    taxa = [(5, "five", "species", None, None, "b2", 1), (6, None, "hybrid", None, None, "b2", 2), (6, "six", "genus", None, None, "b5", 1)]
+    observers = [(7, "ada", None, "b1", 1), (8, "bo", None, "b3", 1)]
+    tables = {
+        "observations": (observations, "observation_id long, created_at string, taxon_id string, observed_on string, user_id long, batch_id string, line_no int"),
+        "taxa": (taxa, "taxon_id long, name string, rank string, iconic_taxon_id long, iconic_taxon_name string, batch_id string, line_no int"),
+        "observers": (observers, "user_id long, login string, icon_url string, batch_id string, line_no int"),
+    }
+    frames = {name: spark.createDataFrame(*rows) for name, rows in tables.items()}
+    for column in ("taxon_name string", "latitude double", "longitude double", "username string", "raw_json string"):
+        name, kind = column.split()
+        frames["observations"] = frames["observations"].selectExpr("*", f"cast(null as {kind}) as {name}")
+    found = quality_history(frames["observations"], frames["taxa"], frames["observers"], quality.DECLARED_CHECKS).collect()
+    got = {tuple(r[:4]): tuple(r[4:]) for r in found}
+    assert len(got) == len(found) == 5 * 31
+    for batch in ("b3", "b5"):
+        root = f"{scratch}/{batch}"
+        for name, frame in frames.items():
+            frame.where(f"batch_id <= '{batch}'").write.parquet(f"{root}/{name}.parquet")
+        report = {tuple(r[:3]): r.failures for r in ingest_jobs.quality_report(spark, root).collect()}
+        assert {k[1:]: failures for k, (failures, _) in got.items() if k[0] == batch} == report
+    for (batch, *check), (failures, change) in got.items():
+        before = got.get((f"b{int(batch[1]) - 1}", *check), (0,))[0]
+        assert change == failures - before
+    without_taxon = [got[f"b{n}", "stg_observations", "relationships", "taxon_id"] for n in range(1, 6)]
+    assert without_taxon == [(2, 2), (0, -2), (0, 0), (2, 2), (2, 0)]
+    assert any(change < 0 for _, change in got.values())
+    nothing = [frame.limit(0) for frame in frames.values()]
+    assert quality_history(*nothing, quality.DECLARED_CHECKS).count() == 0
+
+
+def test_target_taxa_equal_plain_counting(spark):
+    rng = random.Random(5)
+    # Places 100 and 200 are countries that hold the small ones; 300 and 301 overlap freely.
+    inside = lambda: rng.choice([[100, rng.randint(1, 4)], [200, rng.randint(5, 9)], [300, rng.randint(5, 9)], [300, 301], [301], [], None])
+    rows = [(rng.choice([1, 1, 1, 2, 3, 4, 5, 6, None]), rng.choice([0, None, *range(1, 30)]), inside()) for _ in range(150)]
+    rows.append((99, 1, [999]))  # nobody else has been there
+    observations = spark.createDataFrame(rows, "user_id long, taxon_id long, places array<long>")
+    taxa = spark.createDataFrame([(n, f"taxon {n}") for n in range(2, 30)], "taxon_id long, name string")
+    got = sorted(tuple(r) for r in targets.target_taxa(observations, taxa, limit=4).collect())
+
+    valid = [(u, t, set(p or ())) for u, t, p in rows if u and t]
+    want = []
+    for user in {u for u, _, _ in valid}:
+        visited = set().union(*(p for u, _, p in valid if u == user))
+        own = {t for u, t, _ in valid if u == user}
+        numbers = {}
+        for _, taxon, where in valid:
+            if where & visited and taxon not in own:
+                numbers[taxon] = numbers.get(taxon, 0) + 1
+        best = sorted(numbers.items(), key=lambda item: (-item[1], item[0]))[:4]
+        want += [(user, k, taxon, f"taxon {taxon}" if taxon > 1 else None, n) for k, (taxon, n) in enumerate(best, 1)]
+    assert got == sorted(want, key=lambda r: r[:2]) and len(want) > 12
+    assert targets.target_taxa(observations.limit(0), taxa).count() == 0
