@@ -2,7 +2,7 @@
 
 Each language gets a model of four-letter sequences, interpolated down to single letters. A text goes
 to the language with the lowest cross-entropy per character. Texts that no language explains are
-rejected, by limits calibrated on a sample of the training texts.
+rejected, by limits calibrated on the training texts.
 
 Letters are folded into 48 classes (space, a to z, and 21 classes that other letters are hashed to),
 so a language has at most 48**4 sequences and the model's size is bounded whatever the corpus holds.
@@ -146,11 +146,11 @@ class LanguageModel:
         return names, np.concatenate(scores or [np.zeros(0)]), np.concatenate(rejected or [np.zeros(0, bool)])
 
 
-def fit(docs: DataFrame, text: str = "text", language: str = "lang", sample: int = 4000, slack: float = 1.25) -> LanguageModel:
+def fit(docs: DataFrame, text: str = "text", language: str = "lang", slack: float = 1.25) -> LanguageModel:
     """Learn a model of each language from all rows of ``docs`` that have text and language.
 
-    Counts cover every row. The rejection limits come from at most ``sample`` of them: the highest
-    cross-entropy that a sampled text has in its own language, times ``slack``.
+    Counts and rejection limits cover every row. A language's limit is the highest cross-entropy that
+    one of its texts has in it, times ``slack``.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(language).alias("lang")).where("text is not null and lang is not null")
 
@@ -174,15 +174,14 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang", sample: int
     model = LanguageModel.of(by_language)
     if not by_language:
         return model
-    model.limits = slack * _worst_fits(labelled, model, sample)
+    model.limits = slack * _worst_fits(labelled, model)
     return model
 
 
-def _worst_fits(labelled: DataFrame, model: LanguageModel, sample: int) -> np.ndarray:
-    """Per language, the highest cross-entropy among about ``sample`` texts picked by their hash.
-    Texts under 100 characters vary too much to calibrate by."""
-    share = min(1.0, sample / max(1, labelled.select("lang").count()))
-    picked = labelled.where((F.length("text") >= 100) & (F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1))
+def _worst_fits(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
+    """Per language, the highest cross-entropy among its texts. Texts under 100 characters vary too
+    much to calibrate by."""
+    long_enough = labelled.where(F.length("text") >= 100)
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +191,7 @@ def _worst_fits(labelled: DataFrame, model: LanguageModel, sample: int) -> np.nd
             own = [float(b[shared.value.languages.index(x)]) for x, b in zip(names, bits, strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(own, pa.float64())], ["lang", "bits"])
 
-    worst = dict(picked.mapInArrow(tidy(measure), "lang string, bits double").groupBy("lang").agg(F.max("bits")).collect())
+    worst = dict(long_enough.mapInArrow(tidy(measure), "lang string, bits double").groupBy("lang").agg(F.max("bits")).collect())
     return np.array([worst.get(x) or np.inf for x in model.languages])
 
 
