@@ -76,8 +76,11 @@ def add_rows(spark: SparkSession, state: Snapshot, table: str, landed: DataFrame
     """``state`` with the landed rows of one table loaded, and per batch how many keys were new, changed
     or unchanged. Rows of a batch that is loaded already must not come again."""
     key = RAW_TABLES[table].key
-    once = materialize(loads.last_per_key(layer_rows(landed, table), [key, "batch_id"], ["line_no"]), f"landed-{table}")
-    seen = once.select(key, "batch_id", "digest", F.lit(True).alias("fresh"))
+    rows = layer_rows(landed, table)
+    # Digests are enough to compare batches, so whole rows move once, to find the latest of each key.
+    digests = rows.select(key, "batch_id", "line_no", "digest")
+    once = materialize(loads.last_per_key(digests, [key, "batch_id"], ["line_no"]).drop("line_no"), f"landed-{table}")
+    seen = once.withColumn("fresh", F.lit(True))
     if f"raw_{table}" in state.tables:
         known = stored_table(spark, state, table, [key, "batch_id", "digest"])
         seen = seen.unionByName(known.join(once.select(key).distinct(), key, "left_semi").withColumn("fresh", F.lit(False)))
@@ -89,7 +92,7 @@ def add_rows(spark: SparkSession, state: Snapshot, table: str, landed: DataFrame
         count(F.col("before") != F.col("digest"), "n_changed"),
         count(F.col("before") == F.col("digest"), "n_unchanged"),
     )
-    latest = loads.last_per_key(once, [key], ["batch_id"])
+    latest = loads.last_per_key(rows, [key], ["batch_id", "line_no"])
     return _with_layer(spark, state, table, latest), report
 
 
