@@ -1,6 +1,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sightline.operators import documents, loads
@@ -134,3 +135,17 @@ def test_upsert_keeps_the_newest_fetch_whatever_comes_last(spark, scratch):
     for day, name, want in ((3, "third", "third"), (2, "second", "third"), (4, "fourth", "fourth")):
         _land(f"{scratch}/in", [page(day, name)])
         assert [r.name for r in upsert().collect()] == [want]
+
+
+@pytest.mark.parametrize("summary", ["stream_batch_counts"])
+def test_small_state_is_kept_in_few_partitions(spark, scratch, summary):
+    _land(f"{scratch}/in", FIRST)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    try:
+        getattr(page_stream, summary)(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "150"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [name for name in os.listdir(_local(f"{scratch}/ck/state/0")) if name.isdigit()]
+    assert len(partitions) == 4 * spark.sparkContext.defaultParallelism
