@@ -137,7 +137,7 @@ def test_upsert_keeps_the_newest_fetch_whatever_comes_last(spark, scratch):
         assert [r.name for r in upsert().collect()] == [want]
 
 
-@pytest.mark.parametrize("summary", ["stream_batch_counts", "stream_distinct_observations"])
+@pytest.mark.parametrize("summary", ["stream_batch_counts", "stream_distinct_observations", "stream_high_water_marks"])
 def test_small_state_is_kept_in_few_partitions(spark, scratch, summary):
     _land(f"{scratch}/in", FIRST)
     before = spark.conf.get("spark.sql.shuffle.partitions")
