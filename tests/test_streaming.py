@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sightline.operators import documents, loads
+from sightline.session import apply_conf
 from sightline.streaming import pages as page_stream
 
 
@@ -149,3 +150,10 @@ def test_small_state_is_kept_in_few_partitions(spark, scratch, summary):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     partitions = [name for name in os.listdir(_local(f"{scratch}/ck/state/0")) if name.isdigit()]
     assert len(partitions) == 4 * spark.sparkContext.defaultParallelism
+
+
+def test_folders_are_listed_by_a_few_tasks_per_core(spark):
+    session = spark.newSession()
+    apply_conf(session)
+    tasks = session.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    assert int(tasks) == 4 * spark.sparkContext.defaultParallelism
