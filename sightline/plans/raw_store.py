@@ -44,12 +44,19 @@ def _typed(column: str) -> Column:
 
 
 def layer_rows(rows: DataFrame, table: str) -> DataFrame:
-    """Landed rows with their types, the place ``line_no`` in their batch, and a ``digest`` of all other
-    columns, in which null and empty text are equal."""
-    columns = RAW_TABLES[table].columns
-    typed = rows.select(*[_typed(c) for c in columns], "batch_id", "line_no")
-    same = [F.nullif(F.col(c).cast("string"), F.lit("")).alias(c) for c in columns]
-    return typed.withColumn("digest", F.sha2(F.to_json(F.struct(*same)), 256))
+    """Landed rows with their types and the place ``line_no`` in their batch."""
+    return rows.select(*[_typed(c) for c in RAW_TABLES[table].columns], "batch_id", "line_no")
+
+
+def _digest(table: str) -> Column:
+    """A digest of all columns but the row's batch and place, in which null and empty text are equal."""
+    same = [F.nullif(F.col(c).cast("string"), F.lit("")).alias(c) for c in RAW_TABLES[table].columns]
+    return F.sha2(F.to_json(F.struct(*same)), 256).alias("digest")
+
+
+def _compared(digest: Column | str) -> Column:
+    """The first 16 bytes of a digest: enough to tell rows apart, and a quarter of its text."""
+    return F.unhex(F.substring(digest, 1, 32)).alias("digest")
 
 
 def stored_table(spark: SparkSession, state: Snapshot, table: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -72,17 +79,23 @@ def _with_layer(spark: SparkSession, state: Snapshot, table: str, rows: DataFram
     return state
 
 
+def load_rows(spark: SparkSession, state: Snapshot, table: str, landed: DataFrame) -> Snapshot:
+    """``state`` with the landed rows of one table loaded. Rows of a batch that is loaded already must not
+    come again."""
+    # Digests are made of the rows that are kept, so they don't move with all rows.
+    latest = loads.last_per_key(layer_rows(landed, table), [RAW_TABLES[table].key], ["batch_id", "line_no"])
+    return _with_layer(spark, state, table, latest.select("*", _digest(table)))
+
+
 def add_rows(spark: SparkSession, state: Snapshot, table: str, landed: DataFrame) -> tuple[Snapshot, DataFrame]:
-    """``state`` with the landed rows of one table loaded, and per batch how many keys were new, changed
-    or unchanged. Rows of a batch that is loaded already must not come again."""
+    """``load_rows``, and per batch how many keys were new, changed or unchanged."""
     key = RAW_TABLES[table].key
-    rows = layer_rows(landed, table)
     # Digests are enough to compare batches, so whole rows move once, to find the latest of each key.
-    digests = rows.select(key, "batch_id", "line_no", "digest")
+    digests = layer_rows(landed, table).select(key, "batch_id", "line_no", _compared(_digest(table)))
     once = materialize(loads.last_per_key(digests, [key, "batch_id"], ["line_no"]).drop("line_no"), f"landed-{table}")
     seen = once.withColumn("fresh", F.lit(True))
     if f"raw_{table}" in state.tables:
-        known = stored_table(spark, state, table, [key, "batch_id", "digest"])
+        known = stored_table(spark, state, table, [key, "batch_id", "digest"]).select(key, "batch_id", _compared("digest"))
         seen = seen.unionByName(known.join(once.select(key).distinct(), key, "left_semi").withColumn("fresh", F.lit(False)))
     before = F.lag("digest").over(Window.partitionBy(key).orderBy("batch_id"))
     compared = seen.withColumn("before", before).where("fresh")
@@ -92,8 +105,7 @@ def add_rows(spark: SparkSession, state: Snapshot, table: str, landed: DataFrame
         count(F.col("before") != F.col("digest"), "n_changed"),
         count(F.col("before") == F.col("digest"), "n_unchanged"),
     )
-    latest = loads.last_per_key(rows, [key], ["batch_id", "line_no"])
-    return _with_layer(spark, state, table, latest), report
+    return load_rows(spark, state, table, landed), report
 
 
 def landed_batches(spark: SparkSession, landing: str, table: str) -> list[str]:

@@ -39,7 +39,7 @@ class Snapshot:
     def write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
         """Write ``rows`` into a new folder, which the next snapshot can name, and return it."""
         path = f"{self.root}/data/{name}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
         return path
 
 

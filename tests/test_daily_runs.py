@@ -2,6 +2,7 @@
 All names, ids and documents are made up for the tests."""
 
 import datetime as dt
+import glob
 import json
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from sightline.operators.features import build_feature_mart
 from sightline.plans import daily_runs, ingest_jobs, raw_store, stored_marts
 from sightline.schemas import FEATURE_COLUMNS
+from sightline.session import checkpoint_root
 from sightline.sources.csv_batches import write_csv_batch
 from sightline.sources.snapshots import latest_snapshot
 from sightline.sources.tables import latest_table
@@ -106,6 +108,16 @@ def test_a_stopped_run_is_completed_by_the_next(spark, scratch, monkeypatch):
     assert_marts_follow(spark, done)
 
 
+def test_stored_tables_are_small_and_compared_by_short_digests(spark, scratch):
+    before = set(glob.glob(f"{checkpoint_root(spark)}/landed-users-*"))
+    landed = spark.createDataFrame([(1, "u1", None, "b1", 1), (1, "u2", None, "b2", 1), (1, "u2", "", "b3", 1)], OBSERVERS)
+    state, report = raw_store.add_rows(spark, latest_snapshot(spark, scratch), "users", landed)
+    assert sorted(tuple(r)[1:] for r in report.collect()) == [("b1", 1, 0, 0), ("b2", 0, 1, 0), ("b3", 0, 0, 1)]
+    (compared,) = set(glob.glob(f"{checkpoint_root(spark)}/landed-users-*")) - before
+    assert {len(r.digest) for r in spark.read.parquet(compared).collect()} == {16}
+    assert glob.glob(f"{state.tables['raw_users'][0]}/*.zstd.parquet")
+
+
 def test_loads_open_new_batches_only(spark, scratch, monkeypatch):
     ddl = "taxon_id string, name string, rank string, iconic_taxon_id string, iconic_taxon_name string"
     opened = []
