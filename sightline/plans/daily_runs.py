@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sightline.operators.documents import json_documents, scan_pages, validate_documents
 from sightline.operators.ingest import cap_per_user, filter_since, high_water_mark, read_checkpoints
 from sightline.plans.ingest import land_documents, latest_batch_id, next_batch_id
-from sightline.plans.raw_store import RAW_TABLES, add_rows, landed_batches, load_new_batches
+from sightline.plans.raw_store import RAW_TABLES, landed_batches, load_new_batches, load_rows
 from sightline.plans.stored_marts import refresh_marts
 from sightline.session import materialize
 from sightline.sources.csv_batches import read_csv_batches
@@ -29,7 +29,7 @@ def start_store(spark: SparkSession, store: str, observations: DataFrame, taxa:
     if state.number:
         return state
     for table, rows in (("observations", observations), ("taxa", taxa), ("users", observers)):
-        state, _ = add_rows(spark, state, table, rows)
+        state = load_rows(spark, state, table, rows)
     state = state.with_note("last_batch", latest_batch_id(observations, taxa, observers)).with_note("runs", {})
     state = state.with_table("marks", [state.write(read_checkpoints(marks), "marks")])
     return publish(spark, refresh_marts(spark, state))

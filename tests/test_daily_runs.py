@@ -108,6 +108,13 @@ def test_a_stopped_run_is_completed_by_the_next(spark, scratch, monkeypatch):
     assert_marts_follow(spark, done)
 
 
+def test_the_start_of_a_folder_compares_no_batches(spark, scratch):
+    compared = lambda: set(glob.glob(f"{checkpoint_root(spark)}/landed-*"))
+    before = compared()
+    start(spark, scratch)
+    assert compared() == before
+
+
 def test_stored_tables_are_small_and_compared_by_short_digests(spark, scratch):
     before = set(glob.glob(f"{checkpoint_root(spark)}/landed-users-*"))
     landed = spark.createDataFrame([(1, "u1", None, "b1", 1), (1, "u2", None, "b2", 1), (1, "u2", "", "b3", 1)], OBSERVERS)
