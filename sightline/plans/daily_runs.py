@@ -59,7 +59,7 @@ def run_once(spark: SparkSession, state: Snapshot, run: str, pages: DataFrame, l
     counts = materialize(counts, "run-counts")
 
     if not kept.isEmpty():
-        land_documents(kept, landing, batch)
+        land_documents(kept, landing, batch, compression="gzip")
         state = load_new_batches(spark, state, landing, only=batch)
         rows = {t: read_csv_batches(spark, landing, t, RAW_TABLES[t].csv, [b for b in landed_batches(spark, landing, t) if b == batch]) for t in ("observations", "taxa") if batch in landed_batches(spark, landing, t)}
         fresh = rows["observations"].select(F.col("observation_id").cast("bigint"), F.col("user_id").cast("bigint"))

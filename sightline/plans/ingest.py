@@ -75,16 +75,16 @@ def select_documents(
     return cap_per_user(docs, limit)
 
 
-def land_documents(kept: DataFrame, landing_root: str, batch_id: str) -> tuple[int, int]:
+def land_documents(kept: DataFrame, landing_root: str, batch_id: str, compression: str = "none") -> tuple[int, int]:
     """Write the observation, taxon and user batches of chosen documents; the numbers of taxa and users."""
     # Observations land in arrival order, so the load can tell repeats within a batch apart.
     in_order = kept.orderBy(*arrival_order())
-    write_csv_batch(flatten_observations(in_order), landing_root, "observations", batch_id)
+    write_csv_batch(flatten_observations(in_order), landing_root, "observations", batch_id, compression=compression)
     taxa = extract_taxa(kept)
     users = extract_users(kept)
     counts = taxa.count(), users.count()
-    write_csv_batch(taxa, landing_root, "taxa", batch_id)
-    write_csv_batch(users, landing_root, "users", batch_id)
+    write_csv_batch(taxa, landing_root, "taxa", batch_id, compression=compression)
+    write_csv_batch(users, landing_root, "users", batch_id, compression=compression)
     return counts
 
 

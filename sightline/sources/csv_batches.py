@@ -32,7 +32,7 @@ def batch_path(root: str, table: str, batch_id: str) -> str:
 
 
 def write_csv_batch(
-    df: DataFrame, root: str, table: str, batch_id: str, order: Sequence[Column] | None = None
+    df: DataFrame, root: str, table: str, batch_id: str, order: Sequence[Column] | None = None, compression: str = "none"
 ) -> str | None:
     """Write one table of a batch, in ``order`` when given; write nothing for an empty table.
 
@@ -45,7 +45,7 @@ def write_csv_batch(
     out = df.orderBy(*order) if order else df
     (
         out.write.mode("errorifexists")
-        .options(**CSV_WRITE_OPTIONS)
+        .options(**CSV_WRITE_OPTIONS, compression=compression)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .csv(path)
     )

@@ -115,6 +115,12 @@ def test_the_start_of_a_folder_compares_no_batches(spark, scratch):
     assert compared() == before
 
 
+def test_a_run_lands_compressed_batches(spark, scratch):
+    daily_runs.run_days(spark, start(spark, scratch), pages(spark))
+    files = glob.glob(f"{scratch}/landing/*/batch_id=*/part-*")
+    assert files and all(f.endswith(".csv.gz") for f in files)
+
+
 def test_stored_tables_are_small_and_compared_by_short_digests(spark, scratch):
     before = set(glob.glob(f"{checkpoint_root(spark)}/landed-users-*"))
     landed = spark.createDataFrame([(1, "u1", None, "b1", 1), (1, "u2", None, "b2", 1), (1, "u2", "", "b3", 1)], OBSERVERS)
