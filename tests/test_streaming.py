@@ -149,7 +149,7 @@ def test_small_state_is_kept_in_few_partitions(spark, scratch, summary):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     partitions = [name for name in os.listdir(_local(f"{scratch}/ck/state/0")) if name.isdigit()]
-    assert len(partitions) == 4 * spark.sparkContext.defaultParallelism
+    assert len(partitions) == spark.sparkContext.defaultParallelism
 
 
 def test_folders_are_listed_by_a_few_tasks_per_core(spark):
