@@ -169,3 +169,22 @@ def test_target_taxa_equal_plain_counting(spark):
         want += [(user, k, taxon, f"taxon {taxon}" if taxon > 1 else None, n) for k, (taxon, n) in enumerate(best, 1)]
     assert got == sorted(want, key=lambda r: r[:2]) and len(want) > 12
     assert targets.target_taxa(observations.limit(0), taxa).count() == 0
+
+
+def test_most_observed_taxa_are_counted_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(targets, "PLACES_PER_TASK", 50)  # some ten groups of areas and of taxa
+    rng = random.Random(6)
+    areas = [(a, rng.sample(range(60), 12), 3) for a in range(40)]
+    records = [(rng.randint(1, 25), rng.sample(range(50), 3), rng.randint(1, 9)) for _ in range(160)]
+    found = targets.most_observed(
+        spark.createDataFrame(areas, "area long, visited array<long>, longest int"),
+        spark.createDataFrame(records, "taxon_id long, places array<long>, n long"),
+    ).collect()
+    for area, visited, longest in areas:
+        numbers = {}
+        for taxon, where, n in records:
+            if set(where) & set(visited):
+                numbers[taxon] = numbers.get(taxon, 0) + n
+        best = sorted((-n, taxon) for taxon, n in numbers.items())[:longest]
+        assert sorted((-r.n_observations, r.taxon_id) for r in found if r.area == area)[:longest] == best
+    assert len({r.area for r in found}) == 40
