@@ -152,6 +152,17 @@ def test_small_state_is_kept_in_few_partitions(spark, scratch, summary):
     assert len(partitions) == spark.sparkContext.defaultParallelism
 
 
+def test_high_water_marks_parse_every_text_once(spark):
+    texts = [_doc(1, 1, "2024-01-01T10:00:00+01:00"), _doc(2, 1, "2024-01-01T11:00:00+00:00"), "{broken", "[1]"]
+    pages = spark.createDataFrame(
+        [("a", "u1", 1, None, texts), ("b", "u2", 1, None, [_doc(3, 2, "yesterday")])],
+        "source_file string, username string, page int, fetched_at timestamp, results array<string>",
+    )
+    marks = page_stream.marks_of_pages(pages)
+    assert [(r.username, str(r.last_created_at), r.n_documents) for r in marks.collect()] == [("u1", "2024-01-01 11:00:00", 2)]
+    assert marks._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def test_folders_are_listed_by_a_few_tasks_per_core(spark):
     session = spark.newSession()
     apply_conf(session)
